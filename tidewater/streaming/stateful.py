@@ -1,0 +1,167 @@
+"""Per-vessel port patterns on a stream, in event-time order.
+
+Rows of a vessel arrive out of order.  The processor keeps them in a list
+state until the watermark passes their time, then handles them in
+``(t, id)`` order against the last handled row, which it keeps in a value
+state.  An event-time timer at the earliest pending time makes sure pending
+rows are handled even when the vessel sends nothing more.  A row that arrives
+after later rows of its vessel were already handled is too late to keep the
+order and is dropped (it lies more than the watermark delay behind).
+
+Two modes:
+
+* ``patterns``: the two-report arrival/departure patterns (NaN positions take
+  part and break pairs);
+* ``transitions``: true entries and exits (NaN positions skipped).  Vessel
+  state is never expired.
+
+State lives in the checkpoint (RocksDB state store), so a restarted query
+continues where it stopped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from tidewater.schema import PATTERN_WITHIN_SECONDS, PORT_BOX, StBox
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_PENDING = "t_us LONG, id LONG, lon DOUBLE, lat DOUBLE"
+_LAST = "t_us LONG, id LONG, lon DOUBLE, lat DOUBLE"
+
+
+def event_schema(id_col: str) -> T.StructType:
+    return T.StructType([
+        T.StructField(id_col, T.LongType()),
+        T.StructField("mmsi", T.IntegerType()),
+        T.StructField("t", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+    ])
+
+
+class PortPatternProcessor(StatefulProcessor):
+    """Emits ``(id, mmsi, t, kind)`` events per vessel once the watermark passes them."""
+
+    def __init__(self, mode: str = "transitions", box: StBox = PORT_BOX,
+                 within_seconds: int = PATTERN_WITHIN_SECONDS, id_col: str = "report_id"):
+        if mode not in ("transitions", "patterns"):
+            raise ValueError(mode)
+        self.mode = mode
+        self.box = box
+        self.within_us = within_seconds * 1_000_000
+        self.id_col = id_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", _PENDING)
+        self.last = handle.getValueState("last", _LAST)
+
+    # -- geometry on plain floats (NaN compares false, as in the batch jobs)
+    def _inside(self, lon: float, lat: float) -> bool:
+        b = self.box
+        return b.lon_min <= lon <= b.lon_max and b.lat_min <= lat <= b.lat_max
+
+    def _outside(self, lon: float, lat: float) -> bool:
+        if np.isnan(lon) or np.isnan(lat):
+            return False
+        b = self.box
+        return lat < b.lat_min or lat > b.lat_max or lon < b.lon_min or lon > b.lon_max
+
+    def _release(self, mmsi: int, new_rows: list[tuple], watermark_ms: int) -> pd.DataFrame | None:
+        rows = list(self.pending.get()) + new_rows
+        if not rows:
+            return None
+        rows.sort(key=lambda r: (r[0], r[1]))
+        cut = watermark_ms * 1000
+        ready = [r for r in rows if r[0] <= cut]
+        waiting = [r for r in rows if r[0] > cut]
+
+        last = self.last.get() if self.last.exists() else None
+        events = []
+        for r in ready:
+            t_us, rid, lon, lat = r
+            if last is not None and (t_us, rid) <= (last[0], last[1]):
+                continue  # behind rows already handled: too late to keep the order
+            if self.mode == "transitions":
+                if np.isnan(lon) or np.isnan(lat):
+                    continue
+                if last is not None and self._inside(lon, lat) != self._inside(last[2], last[3]):
+                    events.append((rid, t_us, "arrive" if self._inside(lon, lat) else "depart"))
+            elif last is not None and t_us - last[0] < self.within_us and self._inside(last[2], last[3]):
+                if self._inside(lon, lat):
+                    events.append((last[1], last[0], "arrived"))
+                elif self._outside(lon, lat):
+                    events.append((rid, t_us, "departed"))
+            last = (t_us, rid, lon, lat)
+        if last is not None:
+            self.last.update(last)
+
+        self.pending.clear()
+        if waiting:
+            self.pending.put(waiting)
+        for ts in list(self.handle.listTimers()):
+            self.handle.deleteTimer(ts)
+        if waiting:
+            self.handle.registerTimer(waiting[0][0] // 1000)
+        if not events:
+            return None
+        return pd.DataFrame({
+            self.id_col: pd.Series([e[0] for e in events], dtype="int64"),
+            "mmsi": pd.Series([mmsi] * len(events), dtype="int32"),
+            "t": pd.to_datetime([e[1] for e in events], unit="us"),
+            "kind": [e[2] for e in events],
+        })
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = []
+        for pdf in rows:
+            t_us = pdf["t"].astype("datetime64[us]").astype("int64").to_numpy()
+            new.extend(zip(t_us.tolist(), pdf[self.id_col].astype("int64").tolist(),
+                           pdf["lon"].astype("float64").tolist(), pdf["lat"].astype("float64").tolist()))
+        out = self._release(int(key[0]), new, timerValues.getCurrentWatermarkInMs())
+        if out is not None:
+            yield out
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        out = self._release(int(key[0]), [], timerValues.getCurrentWatermarkInMs())
+        if out is not None:
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def _ship_package() -> None:
+    # Python workers may not have this package installed; pickle its classes
+    # by value so the processor travels with the query.
+    import tidewater
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(tidewater)
+    except ValueError:
+        pass  # already registered
+
+
+def port_events_stream(reports: DataFrame, mode: str = "transitions", id_col: str = "report_id",
+                       box: StBox = PORT_BOX) -> DataFrame:
+    """Streaming port events ``id, mmsi, t, kind`` from a watermarked report stream."""
+    _ship_package()
+    spark = reports.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    return (reports.select(id_col, "mmsi", "t", "lon", "lat")
+            .groupBy("mmsi")
+            .transformWithStateInPandas(
+                statefulProcessor=PortPatternProcessor(mode, box, id_col=id_col),
+                outputStructType=event_schema(id_col),
+                outputMode="Append",
+                timeMode="EventTime",
+            ))
