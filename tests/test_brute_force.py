@@ -103,6 +103,12 @@ def test_sequence_neighbours_equal_plain_lag_lead(spark):
         got = sorted(tuple(r) for r in s.select("report_id", "prev_report_id", "next_report_id",
                                                  "prev_v", "next_v").collect())
         assert got == want, bucket
+        only_next = sorted(tuple(r) for r in with_neighbours(df, ["mmsi"], ["v"], bucket_seconds=bucket, prev=False)
+                           .select("report_id", "next_report_id", "next_v").collect())
+        assert only_next == [(r[0], r[2], r[4]) for r in want], bucket
+        only_prev = sorted(tuple(r) for r in with_neighbours(df, ["mmsi"], ["v"], bucket_seconds=bucket, next=False)
+                           .select("report_id", "prev_report_id", "prev_v").collect())
+        assert only_prev == [(r[0], r[1], r[3]) for r in want], bucket
 
 
 def test_running_count_equals_one_window(spark, small_dir):

@@ -54,13 +54,15 @@ def running_count(cells: DataFrame, key: str = "cell_id", t: str = "t", tie: str
     local = F.count(F.lit(1)).over(
         Window.partitionBy(key, "_b").orderBy(t, tie).rowsBetween(Window.unboundedPreceding, 0))
     d = d.withColumn("_local", local)
-    totals = d.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    # The largest local count of a bucket is its total; the windowed rows are
+    # already partitioned by (cell, bucket), so no second scan or shuffle.
+    totals = d.groupBy(key, "_b").agg(F.max("_local").alias("_n"))
     offsets = totals.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.partitionBy(key).orderBy("_b")
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select(key, "_b", "_offset")
-    return (d.join(offsets, [key, "_b"], "inner")
+    return (d.join(offsets, [key, "_b"], "left")
             .withColumn("running", (F.col("_local") + F.col("_offset")).cast("bigint"))
             .drop("_b", "_local", "_offset"))
 

@@ -42,15 +42,23 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
         extra += [F.lag(c).over(w).alias(f"_lp_{c}") for c in carried]
     if next:
         extra += [F.lead(c).over(w).alias(f"_ln_{c}") for c in carried]
+    # Edge flags: a row with no in-bucket predecessor opens its bucket, one
+    # with no successor closes it.
+    extra += [F.lag(tie).over(w).isNull().alias("_opens"), F.lead(tie).over(w).isNull().alias("_closes")]
     d1 = d.select("*", *extra)
 
+    # Bucket edges come from the windowed rows themselves: the first row of a
+    # bucket has no in-bucket predecessor, the last no successor.  The rows are
+    # already partitioned by (key, bucket), so this summary needs no shuffle
+    # and the input is scanned once.
     edge = F.struct(*[F.col(c) for c in carried])
+    edge_rows = d1.filter(F.col("_opens") | F.col("_closes"))
     aggs = []
     if prev:
-        aggs.append(F.max(edge).alias("_last"))
+        aggs.append(F.max(F.when(F.col("_closes"), edge)).alias("_last"))
     if next:
-        aggs.append(F.min(edge).alias("_first"))
-    summary = d.groupBy(*keys, "_b").agg(*aggs)
+        aggs.append(F.min(F.when(F.col("_opens"), edge)).alias("_first"))
+    summary = edge_rows.groupBy(*keys, "_b").agg(*aggs)
     wk = Window.partitionBy(*keys).orderBy("_b")
     links = []
     if prev:
@@ -63,9 +71,9 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
     final = []
     for c in carried:
         if prev:
-            final.append(F.when(F.col(f"_lp_{tie}").isNull(), F.col("_prev_edge")[c])
+            final.append(F.when(F.col("_opens"), F.col("_prev_edge")[c])
                          .otherwise(F.col(f"_lp_{c}")).alias(f"prev_{c}"))
         if next:
-            final.append(F.when(F.col(f"_ln_{tie}").isNull(), F.col("_next_edge")[c])
+            final.append(F.when(F.col("_closes"), F.col("_next_edge")[c])
                          .otherwise(F.col(f"_ln_{c}")).alias(f"next_{c}"))
     return out.select(*df.columns, *final)
