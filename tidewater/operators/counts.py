@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import slide as slide_window
+from tidewater.functions.time import tumble
+from tidewater.operators.project import project_point
 from tidewater.schema import SHORT_WINDOW, SLIDE_STEP, StBox
 
 
@@ -22,8 +25,8 @@ def _window_cols():
 def count_in_box(reports: DataFrame, box: StBox, duration: str = SHORT_WINDOW,
                  slide: str | None = None) -> DataFrame:
     """``window_start, window_end, n``: reports inside ``box`` per window, 0 if none."""
-    w = F.window("t", duration, slide) if slide else F.window("t", duration)
-    return (reports.groupBy(w.alias("w"))
+    w = slide_window(duration, slide) if slide else tumble(duration)
+    return (project_point(reports).groupBy(w.alias("w"))
             .agg(F.count_if(box.contains()).alias("n"))
             .select(*_window_cols(), "n"))
 
@@ -31,8 +34,8 @@ def count_in_box(reports: DataFrame, box: StBox, duration: str = SHORT_WINDOW,
 def count_outside_box(reports: DataFrame, box: StBox, duration: str = SHORT_WINDOW,
                       slide: str | None = SLIDE_STEP) -> DataFrame:
     """``window_start, window_end, n``: reports not inside ``box`` (NaN counts as outside)."""
-    w = F.window("t", duration, slide) if slide else F.window("t", duration)
-    return (reports.groupBy(w.alias("w"))
+    w = slide_window(duration, slide) if slide else tumble(duration)
+    return (project_point(reports).groupBy(w.alias("w"))
             .agg(F.count_if(~box.contains()).alias("n"))
             .select(*_window_cols(), "n"))
 
@@ -46,7 +49,7 @@ def distinct_vessels_in_box(reports: DataFrame, box: StBox) -> DataFrame:
 def distinct_vessels_window(reports: DataFrame, box: StBox, duration: str = SHORT_WINDOW) -> DataFrame:
     """``window_start, window_end, vessels`` for windows with a report inside ``box``."""
     inside = reports.filter(box.contains())
-    return (inside.groupBy(F.window("t", duration).alias("w"))
+    return (inside.groupBy(tumble(duration).alias("w"))
             .agg(F.count_distinct("mmsi").alias("vessels"))
             .select(*_window_cols(), "vessels"))
 
@@ -58,6 +61,6 @@ def distinct_vessels_window_approx(reports: DataFrame, duration: str = "1 hour",
     ``rsd`` 0.01 keeps nearly all windows within a few percent of the exact
     count while the sketch stays a few kB per window.
     """
-    return (reports.groupBy(F.window("t", duration).alias("w"))
+    return (reports.groupBy(tumble(duration).alias("w"))
             .agg(F.approx_count_distinct("mmsi", rsd).alias("vessels_est"))
             .select(F.col("w.start").alias("window_start"), F.col("vessels_est").cast("bigint")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.geo import with_uniform_cell
+from tidewater.functions.time import tumble
 from tidewater.operators.boxes import first_box_expr, first_box_join
 from tidewater.schema import HEATMAP_WINDOW
 
@@ -70,7 +71,7 @@ def running_count(cells: DataFrame, key: str = "cell_id", t: str = "t", tie: str
 def heatmap_uniform_window(reports: DataFrame, duration: str = HEATMAP_WINDOW) -> DataFrame:
     """``window_start, window_end, x, y, density`` per uniform cell and window."""
     c = with_uniform_cell(reports)
-    return (c.groupBy(F.window("t", duration).alias("w"), "x", "y")
+    return (c.groupBy(tumble(duration).alias("w"), "x", "y")
             .agg(F.count(F.lit(1)).alias("density"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "x", "y", "density"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import tumble
+from tidewater.operators.project import project_speed
 from tidewater.schema import SHORT_WINDOW
 
 
@@ -21,7 +23,7 @@ def speed_or_zero(c: str = "speed") -> Column:
 
 def avg_speed(reports: DataFrame) -> DataFrame:
     """``mmsi, avg_speed`` over all reports of each vessel."""
-    return reports.groupBy("mmsi").agg(F.avg(speed_or_zero()).alias("avg_speed"))
+    return project_speed(reports).groupBy("mmsi").agg(F.avg(speed_or_zero()).alias("avg_speed"))
 
 
 def avg_speed_window(reports: DataFrame, duration: str = SHORT_WINDOW,
@@ -31,7 +33,7 @@ def avg_speed_window(reports: DataFrame, duration: str = SHORT_WINDOW,
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("n"))
     return (
-        reports.groupBy(F.window("t", duration).alias("w"), "mmsi")
+        project_speed(reports).groupBy(tumble(duration).alias("w"), "mmsi")
         .agg(*aggs)
         .select("mmsi", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 *[a for a in (["avg_speed"] + (["n"] if with_count else []))])

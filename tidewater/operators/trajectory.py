@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.geo import sequence_text
+from tidewater.functions.time import tumble
 from tidewater.schema import SHORT_WINDOW, StBox
 
 
 def _points(reports: DataFrame, duration: str, tie: str) -> DataFrame:
-    return (reports.groupBy("mmsi", F.window("t", duration).alias("w"))
+    return (reports.groupBy("mmsi", tumble(duration).alias("w"))
             .agg(F.array_sort(F.collect_list(F.struct("t", tie, "lon", "lat"))).alias("pts")))
 
 
 def trajectory_points(reports: DataFrame, duration: str = SHORT_WINDOW) -> DataFrame:
     """``mmsi, window_start, n, first_t, last_t`` (no instant list needed)."""
-    return (reports.groupBy("mmsi", F.window("t", duration).alias("w"))
+    return (reports.groupBy("mmsi", tumble(duration).alias("w"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("first_t"), F.max("t").alias("last_t"))
             .select("mmsi", F.col("w.start").alias("window_start"), "n", "first_t", "last_t"))
 

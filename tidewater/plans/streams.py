@@ -46,7 +46,7 @@ def _as_dict(p) -> dict:
     return json.loads(p.json)
 
 
-def run_query(writer: DataStreamWriter, checkpoint: str, name: str, log: RunLog | None = None,
+def run_stream(writer: DataStreamWriter, checkpoint: str, name: str, log: RunLog | None = None,
               processing_time: str | None = None) -> StreamingQuery:
     """Start a query with its checkpoint; wait for it unless it runs continuously."""
     w = writer.option("checkpointLocation", checkpoint).queryName(name)
@@ -78,8 +78,7 @@ def quarantine_job(spark: SparkSession, source: str, out: str, log: RunLog | Non
     use_utc(spark)
     kw = {"time_format": time_format} if time_format else {}
     decoded = bus.decode_report_json(bus.report_records(message_stream(spark, source)), **kw)
-    tapped = decoded.observe("tap", F.count(F.lit(1)).alias("records"),
-                             F.count_if(~F.col("ok")).alias("bad"))
+    tapped = jobs.tap(decoded)
     good = batch_table_writer(f"{out}/good", ["msg_id", "t", "mmsi", "lon", "lat", "speed", "course"])
     bad = batch_table_writer(f"{out}/quarantine", ["msg_id", "value"])
 
@@ -89,7 +88,7 @@ def quarantine_job(spark: SparkSession, source: str, out: str, log: RunLog | Non
         bad(df.filter(~F.col("ok")), batch_id)
         df.unpersist()
 
-    return run_query(tapped.writeStream.foreachBatch(split), f"{out}/_checkpoints/quarantine",
+    return run_stream(tapped.writeStream.foreachBatch(split), f"{out}/_checkpoints/quarantine",
                      "quarantine", log, processing_time)
 
 
@@ -111,7 +110,7 @@ def avg_speed_job(spark: SparkSession, source: str, out: str, log: RunLog | None
     agg = jobs.avg_speed_stream(_accepted(spark, source)).select(
         F.col("mmsi").cast("bigint").alias("mmsi"), "window_start", "window_end",
         F.col("avg_speed").cast("float").alias("speed"))
-    q2 = run_query(_append_parquet(agg, f"{out}/sink"), f"{out}/_checkpoints/sink", "avg_speed", log,
+    q2 = run_stream(_append_parquet(agg, f"{out}/sink"), f"{out}/_checkpoints/sink", "avg_speed", log,
                    processing_time)
     return [q1, q2]
 
@@ -122,7 +121,7 @@ def area_count_job(spark: SparkSession, source: str, out: str, box: StBox = WATC
     q1 = quarantine_job(spark, source, out, log, processing_time)
     c = jobs.count_in_box_stream(_accepted(spark, source), box).select(
         F.lit(box.text()).alias("area"), F.col("n").cast("int").alias("count"), "window_start", "window_end")
-    q2 = run_query(_append_parquet(c, f"{out}/sink"), f"{out}/_checkpoints/sink", "area_count", log,
+    q2 = run_stream(_append_parquet(c, f"{out}/sink"), f"{out}/_checkpoints/sink", "area_count", log,
                    processing_time)
     return [q1, q2]
 
@@ -133,7 +132,7 @@ def port_outside_sliding_job(spark: SparkSession, source: str, out: str, box: St
     """Bus records to ``out/sink``: ``window_start, window_end, n`` reports outside the box."""
     q1 = quarantine_job(spark, source, out, log, processing_time)
     c = jobs.count_outside_stream(_accepted(spark, source), box)
-    q2 = run_query(_append_parquet(c, f"{out}/sink"), f"{out}/_checkpoints/sink", "port_outside", log,
+    q2 = run_stream(_append_parquet(c, f"{out}/sink"), f"{out}/_checkpoints/sink", "port_outside", log,
                    processing_time)
     return [q1, q2]
 
@@ -145,7 +144,7 @@ def port_events_job(spark: SparkSession, source: str, out: str, box: StBox = POR
     r = _accepted(spark, source).withWatermark("t", "10 seconds")
     ev = port_events_stream(r, mode="patterns", id_col="msg_id", box=box)
     ev = ev.select("mmsi", "kind", "t", ports.pattern_message().alias("message"))
-    q2 = run_query(_append_parquet(ev, f"{out}/sink"), f"{out}/_checkpoints/sink", "port_events", log,
+    q2 = run_stream(_append_parquet(ev, f"{out}/sink"), f"{out}/_checkpoints/sink", "port_events", log,
                    processing_time)
     return [q1, q2]
 
@@ -168,7 +167,7 @@ def heatmap_fixed_job(spark: SparkSession, source: str, grid: DataFrame, out: st
                     version=batch_id + 1)
 
     w = counts.writeStream.outputMode("update").foreachBatch(merge)
-    q2 = run_query(w, f"{out}/_checkpoints/cells", "heatmap_fixed", log, processing_time)
+    q2 = run_stream(w, f"{out}/_checkpoints/cells", "heatmap_fixed", log, processing_time)
     return [q1, q2]
 
 
@@ -182,7 +181,7 @@ def heatmap_uniform_job(spark: SparkSession, source: str, out: str, log: RunLog
     lines = bus.decode_vessel_line(bus.line_records(message_stream(spark, source))).filter("ok")
     h = jobs.heatmap_uniform_stream(lines.select("msg_id", "t", "lon", "lat"))
     h = h.withColumn("day", F.date_format("window_start", "yyyy-MM-dd"))
-    q = run_query(_append_parquet(h, f"{out}/sink", ["day"]), f"{out}/_checkpoints/sink", "heatmap_uniform",
+    q = run_stream(_append_parquet(h, f"{out}/sink", ["day"]), f"{out}/_checkpoints/sink", "heatmap_uniform",
                   log, processing_time)
     return [q]
 
@@ -193,7 +192,7 @@ def trajectory_job(spark: SparkSession, source: str, out: str, log: RunLog | Non
     q1 = quarantine_job(spark, source, out, log, processing_time, time_format=AIS_DASH_TIME_FORMAT)
     r = _accepted(spark, source, AIS_DASH_TIME_FORMAT)
     tr = jobs.trajectory_stream(r, tie="msg_id")
-    q2 = run_query(_append_parquet(tr, f"{out}/sink"), f"{out}/_checkpoints/sink", "trajectory", log,
+    q2 = run_stream(_append_parquet(tr, f"{out}/sink"), f"{out}/_checkpoints/sink", "trajectory", log,
                    processing_time)
     return [q1, q2]
 
@@ -221,7 +220,7 @@ def report_window_job(spark: SparkSession, source: str, out: str, kind: str, box
         df = jobs.trajectory_stream(r)
     else:
         raise ValueError(kind)
-    return run_query(_append_parquet(df, f"{out}/sink"), f"{out}/_checkpoints/sink", kind, log, processing_time)
+    return run_stream(_append_parquet(df, f"{out}/sink"), f"{out}/_checkpoints/sink", kind, log, processing_time)
 
 
 def fixed_cells_report_job(spark: SparkSession, source: str, grid: DataFrame, out: str,
@@ -237,7 +236,7 @@ def fixed_cells_report_job(spark: SparkSession, source: str, grid: DataFrame, ou
         table.merge(lambda cur: cur.join(upd.select("cell_id"), "cell_id", "left_anti").unionByName(upd),
                     version=batch_id + 1)
 
-    return run_query(counts.writeStream.outputMode("update").foreachBatch(merge),
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(merge),
                      f"{out}/_checkpoints/cells", "heatmap_fixed", log, processing_time)
 
 
@@ -245,9 +244,9 @@ def port_events_report_job(spark: SparkSession, source: str, out: str, mode: str
                            log: RunLog | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Port events of a report stream (``transitions`` or ``patterns``) to ``out/sink``."""
     use_utc(spark)
-    r = jobs.watermarked(report_stream(spark, source))
+    r = jobs.with_event_time(report_stream(spark, source))
     ev = port_events_stream(r, mode=mode, id_col="report_id", box=box)
-    return run_query(_append_parquet(ev, f"{out}/sink"), f"{out}/_checkpoints/sink", f"port_{mode}", log,
+    return run_stream(_append_parquet(ev, f"{out}/sink"), f"{out}/_checkpoints/sink", f"port_{mode}", log,
                      processing_time)
 
 
@@ -257,7 +256,7 @@ def speed_outliers_report_job(spark: SparkSession, source: str, stats: DataFrame
     use_utc(spark)
     r = valid_reports(report_stream(spark, source))
     df = outliers.speed_outliers(r, stats)
-    return run_query(_append_parquet(df, f"{out}/sink"), f"{out}/_checkpoints/sink", "speed_outliers", log,
+    return run_stream(_append_parquet(df, f"{out}/sink"), f"{out}/_checkpoints/sink", "speed_outliers", log,
                      processing_time)
 
 
@@ -278,7 +277,7 @@ def upsert_latest_speed_job(spark: SparkSession, source: str, initial: DataFrame
         latest = latest_per_key(df.select("mmsi", "window_start", "avg_speed"), "mmsi", "window_start")
         table.merge(lambda cur: speed.merge_latest(cur, latest), version=batch_id + 1)
 
-    return run_query(w.writeStream.outputMode("append").foreachBatch(merge), f"{out}/_checkpoints/latest",
+    return run_stream(w.writeStream.outputMode("append").foreachBatch(merge), f"{out}/_checkpoints/latest",
                      "upsert_latest", log, processing_time)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.geo import sequence_text, with_uniform_cell
+from tidewater.functions.time import tumble, with_event_time
 from tidewater.operators import counts, speed
 from tidewater.operators.heatmap import assign_fixed_cell
 from tidewater.schema import (
@@ -24,26 +25,30 @@ from tidewater.schema import (
 from tidewater.sources.tables import valid_reports
 
 
-def watermarked(reports: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Valid reports with an event-time watermark ``delay`` behind the largest ``t``."""
-    return valid_reports(reports).withWatermark("t", delay)
+def tap(decoded: DataFrame, name: str = "tap") -> DataFrame:
+    """Pass decoded records through unchanged, publishing per-batch ``records`` and ``bad`` counts.
+
+    The counts are observed metrics named ``name`` in each query progress
+    (and in ``StreamingQueryListener`` events); nothing is printed per record.
+    """
+    return decoded.observe(name, F.count(F.lit(1)).alias("records"), F.count_if(~F.col("ok")).alias("bad"))
 
 
 def avg_speed_stream(reports: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """``mmsi, window_start, window_end, avg_speed`` per 10-second window."""
-    return speed.avg_speed_window(watermarked(reports, delay))
+    return speed.avg_speed_window(with_event_time(reports, delay))
 
 
 def count_in_box_stream(reports: DataFrame, box: StBox, slide: str | None = None,
                         delay: str = WATERMARK_DELAY) -> DataFrame:
     """``window_start, window_end, n`` reports inside ``box`` per window (0 if none)."""
-    return counts.count_in_box(watermarked(reports, delay), box, SHORT_WINDOW, slide)
+    return counts.count_in_box(with_event_time(reports, delay), box, SHORT_WINDOW, slide)
 
 
 def count_outside_stream(reports: DataFrame, box: StBox, slide: str | None = "5 seconds",
                          delay: str = WATERMARK_DELAY) -> DataFrame:
     """``window_start, window_end, n`` reports not inside ``box`` per window."""
-    return counts.count_outside_box(watermarked(reports, delay), box, SHORT_WINDOW, slide)
+    return counts.count_outside_box(with_event_time(reports, delay), box, SHORT_WINDOW, slide)
 
 
 def distinct_vessels_stream(reports: DataFrame, box: StBox, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -52,8 +57,8 @@ def distinct_vessels_stream(reports: DataFrame, box: StBox, delay: str = WATERMA
     ``count_distinct`` is not supported on streams; the window state keeps the
     set of vessel ids seen, which is bounded by the fleet, not by the reports.
     """
-    inside = watermarked(reports, delay).filter(box.contains(t=None))
-    return (inside.groupBy(F.window("t", SHORT_WINDOW).alias("w"))
+    inside = with_event_time(reports, delay).filter(box.contains(t=None))
+    return (inside.groupBy(tumble(SHORT_WINDOW).alias("w"))
             .agg(F.size(F.collect_set("mmsi")).cast("bigint").alias("vessels"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "vessels"))
 
@@ -65,7 +70,7 @@ def heatmap_uniform_stream(rows: DataFrame, delay: str = HEATMAP_WATERMARK_DELAY
     ``rows`` needs ``t, lon, lat`` (reports or decoded position lines).
     """
     c = with_uniform_cell(rows.withWatermark("t", delay))
-    return (c.groupBy(F.window("t", duration).alias("w"), "x", "y")
+    return (c.groupBy(tumble(duration).alias("w"), "x", "y")
             .agg(F.count(F.lit(1)).alias("density"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "x", "y", "density"))
@@ -83,8 +88,8 @@ def fixed_cell_counts_stream(reports: DataFrame, grid: DataFrame) -> DataFrame:
 def trajectory_stream(reports: DataFrame, tie: str = "report_id", delay: str = WATERMARK_DELAY,
                       duration: str = SHORT_WINDOW) -> DataFrame:
     """``mmsi, window_start, window_end, n, traj`` per vessel and window."""
-    w = watermarked(reports, delay)
-    g = (w.groupBy("mmsi", F.window("t", duration).alias("w"))
+    w = with_event_time(reports, delay)
+    g = (w.groupBy("mmsi", tumble(duration).alias("w"))
          .agg(F.array_sort(F.collect_list(F.struct("t", tie, "lon", "lat"))).alias("pts")))
     return g.select("mmsi", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     F.size("pts").cast("bigint").alias("n"), sequence_text(F.col("pts")).alias("traj"))

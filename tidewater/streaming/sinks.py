@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.session import scratch_path
 
@@ -120,7 +121,7 @@ def jdbc_writer(url: str, table: str, properties: dict[str, str] | None = None,
     return write
 
 
-def console_sink(df: DataFrame, output_mode: str = "append", **options):
+def write_console(df: DataFrame, output_mode: str = "append", **options) -> DataStreamWriter:
     """Print each micro-batch to the driver log (a debugging sink)."""
     w = df.writeStream.format("console").outputMode(output_mode)
     for k, v in options.items():
@@ -128,6 +129,37 @@ def console_sink(df: DataFrame, output_mode: str = "append", **options):
     return w
 
 
+def write_avg_speed(avg: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                    processing_time: str = "200 milliseconds") -> DataStreamWriter:
+    """Window averages into a relational table: rows in batches of 1000, 5 attempts, every 200 ms.
+
+    ``avg`` is the stream of ``mmsi, window_start, window_end, speed``; start
+    the returned writer with a checkpoint location
+    (``tidewater.plans.streams.run_stream``).
+    """
+    return (avg.writeStream.outputMode("append")
+            .foreachBatch(jdbc_writer(url, table, properties, batch_size=1000, retries=5))
+            .trigger(processingTime=processing_time))
+
+
+def write_area_count(counts: DataFrame, url: str, table: str,
+                     properties: dict[str, str] | None = None) -> DataStreamWriter:
+    """Box counts ``area, count, window_start, window_end`` into a relational table."""
+    return counts.writeStream.outputMode("append").foreachBatch(jdbc_writer(url, table, properties))
+
+
+def write_heatmap(cells: DataFrame, path: str) -> DataStreamWriter:
+    """Heatmap windows to Parquet under ``path``, partitioned by the window's UTC day.
+
+    Each micro-batch goes to ``batch_id=<id>/day=<yyyy-MM-dd>`` (overwrite), so
+    a replayed batch replaces its own files.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        (df.withColumn("day", F.date_format("window_start", "yyyy-MM-dd"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{path.rstrip('/')}/batch_id={batch_id}"))
+    return cells.writeStream.outputMode("append").foreachBatch(write)
+
+
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per ``key``: the row with the largest ``order``."""
     cols = [c for c in df.columns if c != key]

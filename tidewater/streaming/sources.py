@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.schema import AIS_TIME_FORMAT, REPORT_FIELDS, REPORT_TOPIC
+from tidewater.sources import bus
+
 REPORT_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("report_id", T.LongType()),
@@ -80,6 +83,19 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
     )
 
 
+def ais_stream(spark: SparkSession, bootstrap_servers: str, topic: str = REPORT_TOPIC,
+               starting_offsets: str = "earliest", time_format: str = AIS_TIME_FORMAT,
+               **options: str) -> DataFrame:
+    """Accepted reports ``msg_id, t, mmsi, lon, lat, speed, course`` from a Kafka topic of JSON records.
+
+    Reads from the earliest offset by default; records that do not decode are
+    left out here (``tidewater.plans.streams.quarantine_job`` keeps them).
+    """
+    raw = kafka_stream(spark, bootstrap_servers, topic, starting_offsets, **options)
+    d = bus.decode_report_json(raw, time_format=time_format)
+    return d.filter("ok").select("msg_id", *REPORT_FIELDS)
+
+
 def write_bus_topic(df: DataFrame, bootstrap_servers: str, topic: str):
     """Batch writer of ``value`` texts to a Kafka topic (the replay producer's target)."""
     return (df.select(F.col("value").cast("string").alias("value"))
