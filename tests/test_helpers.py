@@ -75,3 +75,32 @@ def test_write_heatmap_partitions_by_day_and_tap_counts(spark, tmp_path):
     assert days == ["2011-01-03", "2011-01-04"]
     observed = [p.observedMetrics for p in q.recentProgress if p.observedMetrics]
     assert observed and observed[0]["tap"]["records"] == 2 and observed[0]["tap"]["bad"] == 0
+
+
+def test_carried_port_events_across_restarts(spark, tmp_path):
+    from tidewater.streaming.carried import port_events_writer
+    from tidewater.streaming.sources import report_stream
+
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    # Made-up reports: (report_id, time, mmsi, lon, lat); (5.0, 55.0) is inside the port box.
+    first = [(1, "00:00:00", 1, 0.0, 0.0), (2, "00:01:00", 1, 5.0, 55.0), (3, "00:02:00", 2, NAN, 55.0),
+             (4, "00:03:00", 2, 5.0, 55.0), (5, "00:04:00", 1, 5.0, 55.0)]
+    # Row 6 lands between released row 2 and pending row 5; row 7 is behind row 2, already handled.
+    second = [(6, "00:03:58", 1, 0.0, 0.0), (7, "00:00:30", 1, 0.0, 0.0), (8, "00:10:00", 2, 0.0, 0.0),
+              (9, "00:20:00", 3, 0.0, 0.0)]
+
+    def land(rows):
+        data = [(i, ts(f"2011-01-03 {t}"), m, lon, lat, 1.0, 0.0) for i, t, m, lon, lat in rows]
+        spark.createDataFrame(data, REPORT).coalesce(1).write.mode("append").parquet(str(landing))
+
+    def run():
+        stream = report_stream(spark, str(landing))
+        run_stream(stream.writeStream.foreachBatch(port_events_writer(spark, str(out))),
+                   str(tmp_path / "ck"), "carried_test")
+
+    land(first)
+    run()
+    land(second)
+    run()
+    got = sorted((r["report_id"], r["kind"]) for r in spark.read.parquet(str(out / "sink")).collect())
+    assert got == [(2, "arrive"), (5, "arrive"), (6, "depart"), (8, "depart")]

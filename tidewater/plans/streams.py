@@ -27,7 +27,7 @@ from tidewater.sources.tables import valid_reports
 from tidewater.streaming import jobs
 from tidewater.streaming.sinks import SnapshotTable, batch_table_writer, latest_per_key
 from tidewater.streaming.sources import message_stream, report_stream
-from tidewater.streaming.stateful import port_events_stream
+from tidewater.streaming.carried import port_events_writer
 
 
 @dataclass
@@ -141,11 +141,10 @@ def port_events_job(spark: SparkSession, source: str, out: str, box: StBox = POR
                     log: RunLog | None = None, processing_time: str | None = None) -> list[StreamingQuery]:
     """Bus records to ``out/sink``: ``mmsi, kind, t, message`` for arrival/departure patterns."""
     q1 = quarantine_job(spark, source, out, log, processing_time)
-    r = _accepted(spark, source).withWatermark("t", "10 seconds")
-    ev = port_events_stream(r, mode="patterns", id_col="msg_id", box=box)
-    ev = ev.select("mmsi", "kind", "t", ports.pattern_message().alias("message"))
-    q2 = run_stream(_append_parquet(ev, f"{out}/sink"), f"{out}/_checkpoints/sink", "port_events", log,
-                   processing_time)
+    writer = port_events_writer(spark, out, "patterns", box, id_col="msg_id", finish=lambda ev: ev.select(
+        "mmsi", "kind", "t", ports.pattern_message().alias("message")))
+    q2 = run_stream(_accepted(spark, source).writeStream.foreachBatch(writer), f"{out}/_checkpoints/sink",
+                    "port_events", log, processing_time)
     return [q1, q2]
 
 
@@ -244,10 +243,10 @@ def port_events_report_job(spark: SparkSession, source: str, out: str, mode: str
                            log: RunLog | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Port events of a report stream (``transitions`` or ``patterns``) to ``out/sink``."""
     use_utc(spark)
-    r = jobs.with_event_time(report_stream(spark, source))
-    ev = port_events_stream(r, mode=mode, id_col="report_id", box=box)
-    return run_stream(_append_parquet(ev, f"{out}/sink"), f"{out}/_checkpoints/sink", f"port_{mode}", log,
-                     processing_time)
+    r = valid_reports(report_stream(spark, source))
+    writer = port_events_writer(spark, out, mode, box, id_col="report_id")
+    return run_stream(r.writeStream.foreachBatch(writer), f"{out}/_checkpoints/sink", f"port_{mode}", log,
+                      processing_time)
 
 
 def speed_outliers_report_job(spark: SparkSession, source: str, stats: DataFrame, out: str,
