@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tidewater.functions.geo import in_port, instant_text, out_of_port, with_uniform_cell
-from tidewater.operators import counts, density, heatmap, outliers, ports, speed, trajectory
+from tidewater.operators import boxes, counts, density, heatmap, outliers, ports, speed, trajectory
 from tidewater.schema import PORT_BOX, StBox
 
 NAN = float("nan")
@@ -107,7 +107,8 @@ def test_fixed_cell_first_match_and_zero_cells(spark):
                         ("2011-03-01 00:00:04", 1, 5.0, 53.9, 0.0), ("2011-03-01 00:00:05", 1, NAN, 57.0, 0.0)])
     cells = heatmap.assign_fixed_cell(r, grid)
     assert {row["report_id"]: row["cell_id"] for row in cells.collect()} == {1: 0, 2: 1, 3: 2, 4: 3}
-    joined = heatmap.first_box_join(r, grid, "cell_id", "report_id")
+    # The same assignment with the candidate table joined by a shuffle instead of broadcast.
+    joined = boxes.first_box(r, grid, "cell_id", broadcast_limit=0).filter("cell_id IS NOT NULL")
     assert {row["report_id"]: row["cell_id"] for row in joined.collect()} == {1: 0, 2: 1, 3: 2, 4: 3}
     one = heatmap.assign_fixed_cell(r.filter("report_id = 2"), grid)
     assert sorted(tuple(x) for x in heatmap.heatmap_fixed(one, grid).collect()) == [(0, 0), (1, 1), (2, 0), (3, 0)]

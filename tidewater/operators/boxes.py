@@ -67,27 +67,34 @@ def match_boxes(points: DataFrame, boxes: DataFrame, box_cols: list[str],
     return joined.select(*keep)
 
 
-def first_box_expr(boxes: DataFrame, id_col: str, lon: str = "lon", lat: str = "lat",
-                   limit: int = 1000) -> Column | None:
-    """CASE expression giving the smallest ``id_col`` whose box contains the point.
-
-    Built from the rows of a small reference table (at most ``limit`` rows,
-    checked); returns None when the table is larger, and callers then use
-    :func:`first_box_join`.
+def cell_candidates(boxes: DataFrame, id_col: str, size: float = BOX_CELL_DEG) -> DataFrame:
+    """One row per coarse cell ``(_gx, _gy)``: ``_cands``, the boxes touching it, by ascending id."""
+    b = box_cells(boxes.select(id_col, "lon_min", "lat_min", "lon_max", "lat_max"), size)
+    return b.groupBy("_gx", "_gy").agg(
+        F.array_sort(F.collect_list(F.struct(id_col, "lon_min", "lat_min", "lon_max", "lat_max")))
+        .alias("_cands"))
+
+
+def first_box(points: DataFrame, boxes: DataFrame, id_col: str, lon: str = "lon", lat: str = "lat",
+              size: float = BOX_CELL_DEG, broadcast_limit: int = BOX_BROADCAST_ROWS) -> DataFrame:
+    """Points with ``id_col``: the smallest id whose closed box contains the point, else null.
+
+    Each point joins the one candidate list of its coarse cell (a handful of
+    boxes) and keeps the first candidate containing it, so there is no
+    per-point aggregation and no second join.  The candidate table has one
+    row per coarse cell touched by a box; it is broadcast when its row count
+    is within ``broadcast_limit``, else joined on the cell with a shuffle.
+    NaN coordinates get no cell and no box.
     """
-    if not fits_broadcast(boxes, limit):
-        return None
-    rows = boxes.select(id_col, "lon_min", "lat_min", "lon_max", "lat_max").orderBy(id_col).collect()
-    expr = None
-    for r in rows:
-        cond = ((F.col(lat) >= r["lat_min"]) & (F.col(lat) <= r["lat_max"])
-                & (F.col(lon) >= r["lon_min"]) & (F.col(lon) <= r["lon_max"]))
-        expr = F.when(cond, F.lit(r[id_col])) if expr is None else expr.when(cond, F.lit(r[id_col]))
-    return expr if expr is not None else F.lit(None).cast("int")
-
-
-def first_box_join(points: DataFrame, boxes: DataFrame, id_col: str, key: str) -> DataFrame:
-    """Smallest containing box per point for large box tables: range join then ``min``."""
-    m = match_boxes(points.select(key, "lon", "lat"), boxes, [id_col])
-    first = m.groupBy(key).agg(F.min(id_col).alias(id_col))
-    return points.join(first, key, "inner")
+    cands = cell_candidates(boxes, id_col, size)
+    if fits_broadcast(cands, broadcast_limit):
+        cands = F.broadcast(cands)
+    x, y = F.col(lon), F.col(lat)
+    known = ~F.isnan(x) & ~F.isnan(y)
+    p = (points.withColumn("_gx", F.when(known, _cell(x, size)))
+         .withColumn("_gy", F.when(known, _cell(y, size))))
+    hits = F.filter("_cands", lambda b: (y >= b["lat_min"]) & (y <= b["lat_max"])
+                    & (x >= b["lon_min"]) & (x <= b["lon_max"]))
+    return (p.join(cands, ["_gx", "_gy"], "left")
+            .withColumn(id_col, F.try_element_at(hits, F.lit(1))[id_col])
+            .select(*points.columns, id_col))

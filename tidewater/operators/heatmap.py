@@ -7,24 +7,21 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.geo import with_uniform_cell
 from tidewater.functions.time import tumble
-from tidewater.operators.boxes import first_box_expr, first_box_join
+from tidewater.operators.boxes import first_box
 from tidewater.schema import HEATMAP_WINDOW
 
 # Running counts are split into (cell, time bucket) partitions of this width.
 RUNNING_BUCKET_SECONDS = 600
 
 
-def assign_fixed_cell(reports: DataFrame, grid: DataFrame, key: str = "report_id") -> DataFrame:
+def assign_fixed_cell(reports: DataFrame, grid: DataFrame) -> DataFrame:
     """Reports with ``cell_id``: the smallest id whose closed bounds contain (lat, lon).
 
-    Reports in no cell (and NaN positions) are dropped.  A small grid becomes
-    one CASE expression evaluated in the scan's code-generated stage; a large
-    one goes through the box range join.
+    Reports in no cell (and NaN positions) are dropped.  Each report is
+    tested only against the few cells sharing its coarse cell
+    (:func:`tidewater.operators.boxes.first_box`).
     """
-    expr = first_box_expr(grid, "cell_id")
-    if expr is not None:
-        return reports.withColumn("cell_id", expr.cast("int")).filter(F.col("cell_id").isNotNull())
-    return first_box_join(reports, grid, "cell_id", key)
+    return first_box(reports, grid, "cell_id").filter(F.col("cell_id").isNotNull())
 
 
 def heatmap_fixed(cells: DataFrame, grid: DataFrame) -> DataFrame:
