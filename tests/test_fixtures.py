@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 
@@ -173,3 +174,35 @@ def test_map_of_cell_counts(spark):
                         ("2011-03-01 00:00:02", 1, 5.0, 57.0, 0.0)])
     m = heatmap.heatmap_map(heatmap.assign_fixed_cell(r, grid)).first()["counts"]
     assert m == {1: 2, 2: 1}
+
+
+def test_speed_profile_legs_within_the_day(spark):
+    # One degree of latitude along a meridian is 2 * pi * R / 360 km.
+    one_degree = 2 * math.pi * 6371.0088 / 360
+    r = reports(spark, [("2011-03-01 10:00:00", 1, 10.0, 55.0, 12.0), ("2011-03-01 10:30:00", 1, NAN, 55.5, NAN),
+                        ("2011-03-01 11:00:00", 1, 10.0, 56.0, NAN), ("2011-03-02 00:00:05", 1, 10.0, 57.0, 3.0),
+                        ("2011-03-01 11:00:00", 2, 0.0, 0.0, 1.0)])
+    got = {(x["mmsi"], x["day"].isoformat()): x for x in speed.speed_profile(r).collect()}
+    assert set(got) == {(1, "2011-03-01"), (1, "2011-03-02"), (2, "2011-03-01")}
+    day1 = got[(1, "2011-03-01")]
+    # The NaN position is left out; the NaN speed of the kept report is left out of the average.
+    assert day1["reports"] == 2 and day1["duration_s"] == 3600
+    assert day1["distance_km"] == pytest.approx(one_degree, abs=1e-6)
+    assert day1["implied_speed_kn"] == pytest.approx(one_degree / 1.852, abs=1e-6)
+    assert day1["reported_speed_kn"] == pytest.approx(12.0)
+    # The next day starts a new profile: no leg across midnight.
+    day2 = got[(1, "2011-03-02")]
+    assert day2["distance_km"] == 0.0 and day2["duration_s"] == 0 and day2["implied_speed_kn"] is None
+
+
+def test_haversine_passes_nan_and_null_through(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.geo import haversine_km
+
+    row = spark.range(1).select(
+        haversine_km(F.lit(NAN), F.lit(55.0), F.lit(10.0), F.lit(56.0)).alias("nan"),
+        haversine_km(F.lit(None).cast("double"), F.lit(55.0), F.lit(10.0), F.lit(56.0)).alias("null"),
+        haversine_km(F.lit(0.0), F.lit(0.0), F.lit(180.0), F.lit(0.0)).alias("antipode")).first()
+    assert math.isnan(row["nan"]) and row["null"] is None
+    assert row["antipode"] == pytest.approx(math.pi * 6371.0088)

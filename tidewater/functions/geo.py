@@ -64,6 +64,22 @@ def st_distance(lon_a: Column, lat_a: Column, t_a: Column,
     return planar + gap / F.lit(float(time_scale))
 
 
+# Mean Earth radius (IUGG), in kilometres.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def haversine_km(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
+    """Great-circle distance in kilometres between two positions in degrees; NaN in, NaN out."""
+    half_dlat = F.radians(lat_b - lat_a) / F.lit(2.0)
+    half_dlon = F.radians(lon_b - lon_a) / F.lit(2.0)
+    s_lat, s_lon = F.sin(half_dlat), F.sin(half_dlon)
+    h = s_lat * s_lat + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * s_lon * s_lon
+    # Rounding can push h a hair above 1 for antipodal points.  ``least`` skips
+    # NULL and ranks NaN above every number, so it only clamps proper numbers.
+    clamped = F.when(h.isNull() | F.isnan(h), h).otherwise(F.least(F.lit(1.0), h))
+    return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(clamped))
+
+
 def instant_text(lon: Column | str = "lon", lat: Column | str = "lat",
                  t: Column | str = "t") -> Column:
     """Temporal-point instant ``POINT(lon lat)@yyyy-MM-dd HH:mm:ss.SSS``.

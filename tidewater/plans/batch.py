@@ -316,6 +316,11 @@ def port_transitions(spark: SparkSession, root: str) -> DataFrame:
     return ports.transitions(_reports(spark, root))
 
 
+def trajectory_speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """``mmsi, day, reports, distance_km, duration_s, implied_speed_kn, reported_speed_kn`` per vessel and day."""
+    return speed.speed_profile(_reports(spark, root))
+
+
 def port_stays(spark: SparkSession, root: str) -> DataFrame:
     """``mmsi, arrive_t, depart_t`` (null when still in port)."""
     return ports.stays(ports.transitions(_reports(spark, root)), ["mmsi"])
