@@ -209,3 +209,26 @@ def test_vessel_lines(spark):
     assert math.isnan(got[0]["lat"]) and got[1]["lon"] == 9.811539
     assert got[2]["t"].timestamp() == 1298982915.718
     assert sorted(r["msg_id"] for r in bus.vessel_line_rejects(df).collect()) == [3, 4, 5, 6, 7, 8]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_port_turnaround_quantiles_match_sorted_durations(spark, request, folder):
+    from tidewater.plans import batch
+
+    root = request.getfixturevalue(folder)
+    durations = {}
+    for r in batch.port_stays_multi(spark, root).collect():
+        if r["seconds"] is not None:
+            durations.setdefault(r["port_id"], []).append(r["seconds"])
+    got = {r["port_id"]: r for r in batch.port_turnaround(spark, root).collect()}
+    assert set(got) == {r["port_id"] for r in read_table(spark, root, "ports").collect()}
+    for port_id, row in got.items():
+        values = sorted(durations.get(port_id, []))
+        assert row["stays"] == len(values)
+        if not values:
+            assert row["p50_s"] is None and row["max_s"] is None
+            continue
+        # Fewer stays than the sketch accuracy: the smallest value with at least q of the stays at or below it.
+        for q, col in ((0.5, "p50_s"), (0.9, "p90_s"), (0.99, "p99_s")):
+            assert row[col] == values[max(0, math.ceil(q * len(values)) - 1)], (port_id, col)
+        assert row["max_s"] == values[-1]

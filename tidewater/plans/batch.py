@@ -361,6 +361,19 @@ def port_dwell_stats(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("vessels", F.lit(0)).cast("bigint").alias("vessels"), "mean_s", "max_s"))
 
 
+def port_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """``port_id, name, stays, p50_s, p90_s, p99_s, max_s``: how long closed stays last at each named port.
+
+    Ports without a closed stay have ``stays`` 0 and null durations.
+    """
+    s, p = _stays_multi(spark, root)
+    per = ports.turnaround(s, ["port_id"])
+    name = F.regexp_replace("name", r"^[ \t]+|[ \t]+$", "")
+    return (F.broadcast(p.select("port_id", name.alias("name"))).join(per, "port_id", "left")
+            .select("port_id", "name", F.coalesce("stays", F.lit(0)).cast("bigint").alias("stays"),
+                    "p50_s", "p90_s", "p99_s", "max_s"))
+
+
 def port_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     """``port_id, day, vessels, points`` for each port and UTC day with reports inside."""
     p = read_table(spark, root, "ports")
