@@ -38,6 +38,11 @@ def fits_broadcast(df: DataFrame, limit: int = BOX_BROADCAST_ROWS) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def broadcast_small(df: DataFrame, limit: int = BOX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged (shuffled join)."""
+    return F.broadcast(df) if fits_broadcast(df, limit) else df
+
+
 def match_boxes(points: DataFrame, boxes: DataFrame, box_cols: list[str],
                 lon: str = "lon", lat: str = "lat", t: str | None = None,
                 size: float = BOX_CELL_DEG, broadcast_limit: int = BOX_BROADCAST_ROWS) -> DataFrame:
