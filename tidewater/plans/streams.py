@@ -27,7 +27,7 @@ from tidewater.sources.tables import valid_reports
 from tidewater.streaming import jobs
 from tidewater.streaming.sinks import SnapshotTable, batch_table_writer, latest_per_key
 from tidewater.streaming.sources import message_stream, report_stream
-from tidewater.streaming.carried import port_events_writer
+from tidewater.streaming.carried import port_events_writer, port_stays_writer
 
 
 @dataclass
@@ -249,6 +249,20 @@ def port_events_report_job(spark: SparkSession, source: str, out: str, mode: str
                       processing_time)
 
 
+def port_stays_report_job(spark: SparkSession, source: str, ports: DataFrame, out: str,
+                          log: RunLog | None = None, processing_time: str | None = None) -> StreamingQuery:
+    """Closed stays at every named port to ``out/sink``: ``mmsi, port_id, arrive_t, depart_t, seconds``.
+
+    A stay is written in the micro-batch that releases its depart; open
+    arrivals and per-vessel state are carried in ``out/state``.
+    """
+    use_utc(spark)
+    r = valid_reports(report_stream(spark, source))
+    writer = port_stays_writer(spark, out, ports, id_col="report_id")
+    return run_stream(r.writeStream.foreachBatch(writer), f"{out}/_checkpoints/sink", "port_stays", log,
+                      processing_time)
+
+
 def speed_outliers_report_job(spark: SparkSession, source: str, stats: DataFrame, out: str,
                               log: RunLog | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Stream-static join of reports with fixed history statistics, flagged rows to ``out/sink``."""
