@@ -38,9 +38,16 @@ def fits_broadcast(df: DataFrame, limit: int = BOX_BROADCAST_ROWS) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_small(df: DataFrame, limit: int = BOX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged (shuffled join)."""
-    return F.broadcast(df) if fits_broadcast(df, limit) else df
+def with_aggregates(table: DataFrame, per: DataFrame, key: str,
+                    limit: int = BOX_BROADCAST_ROWS) -> DataFrame:
+    """Every row of a reference ``table`` left-joined with ``per``, its aggregates by ``key``.
+
+    ``per`` holds at most one row per key of ``table``, so once the table's
+    row count is checked small, ``per`` is broadcast (the preserved side of a
+    left join cannot be); otherwise the join shuffles.
+    """
+    side = F.broadcast(per) if fits_broadcast(table, limit) else per
+    return table.join(side, key, "left")
 
 
 def match_boxes(points: DataFrame, boxes: DataFrame, box_cols: list[str],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.geo import with_uniform_cell
 from tidewater.functions.time import tumble
-from tidewater.operators.boxes import broadcast_small, first_box
+from tidewater.operators.boxes import first_box, with_aggregates
 from tidewater.schema import HEATMAP_WINDOW
 
 # Running counts are split into (cell, time bucket) partitions of this width.
@@ -27,7 +27,7 @@ def assign_fixed_cell(reports: DataFrame, grid: DataFrame) -> DataFrame:
 def heatmap_fixed(cells: DataFrame, grid: DataFrame) -> DataFrame:
     """``cell_id, n`` for every grid cell, 0 for cells without reports."""
     counts = cells.groupBy("cell_id").agg(F.count(F.lit(1)).alias("n"))
-    return (broadcast_small(grid.select("cell_id")).join(counts, "cell_id", "left")
+    return (with_aggregates(grid.select("cell_id"), counts, "cell_id")
             .select("cell_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 

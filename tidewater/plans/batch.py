@@ -20,7 +20,7 @@ from tidewater.functions.geo import out_of_port as out_of_port_expr
 from tidewater.functions.geo import st_distance as st_distance_expr
 from tidewater.functions.geo import with_uniform_cell
 from tidewater.operators import counts, density, heatmap, outliers, ports, speed, trajectory
-from tidewater.operators.boxes import broadcast_small, match_boxes
+from tidewater.operators.boxes import match_boxes, with_aggregates
 from tidewater.operators.sequence import with_neighbours
 from tidewater.schema import (
     AIS_TIME_FORMAT,
@@ -263,7 +263,7 @@ def distinct_vessels_per_area(spark: SparkSession, root: str) -> DataFrame:
     r = _reports(spark, root).select("report_id", "mmsi", "t", "lon", "lat")
     per = (match_boxes(r, areas, ["area_id"], t="t").groupBy("area_id")
            .agg(F.count_distinct("mmsi").alias("vessels"), F.count(F.lit(1)).alias("points")))
-    return (broadcast_small(areas.select("area_id")).join(per, "area_id", "left")
+    return (with_aggregates(areas.select("area_id"), per, "area_id")
             .select("area_id", F.coalesce("vessels", F.lit(0)).cast("bigint").alias("vessels"),
                     F.coalesce("points", F.lit(0)).cast("bigint").alias("points")))
 
@@ -356,7 +356,7 @@ def port_dwell_stats(spark: SparkSession, root: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("stays"), F.count_distinct("mmsi").alias("vessels"),
                 F.avg("seconds").alias("mean_s"), F.max("seconds").alias("max_s")))
     name = F.regexp_replace("name", r"^[ \t]+|[ \t]+$", "")
-    return (broadcast_small(p.select("port_id", name.alias("name"))).join(per, "port_id", "left")
+    return (with_aggregates(p.select("port_id", name.alias("name")), per, "port_id")
             .select("port_id", "name", F.coalesce("stays", F.lit(0)).cast("bigint").alias("stays"),
                     F.coalesce("vessels", F.lit(0)).cast("bigint").alias("vessels"), "mean_s", "max_s"))
 
@@ -369,7 +369,7 @@ def port_turnaround(spark: SparkSession, root: str) -> DataFrame:
     s, p = _stays_multi(spark, root)
     per = ports.turnaround(s, ["port_id"])
     name = F.regexp_replace("name", r"^[ \t]+|[ \t]+$", "")
-    return (broadcast_small(p.select("port_id", name.alias("name"))).join(per, "port_id", "left")
+    return (with_aggregates(p.select("port_id", name.alias("name")), per, "port_id")
             .select("port_id", "name", F.coalesce("stays", F.lit(0)).cast("bigint").alias("stays"),
                     "p50_s", "p90_s", "p99_s", "max_s"))
 
