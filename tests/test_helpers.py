@@ -104,3 +104,37 @@ def test_carried_port_events_across_restarts(spark, tmp_path):
     run()
     got = sorted((r["report_id"], r["kind"]) for r in spark.read.parquet(str(out / "sink")).collect())
     assert got == [(2, "arrive"), (5, "arrive"), (6, "depart"), (8, "depart")]
+
+
+def test_carried_port_stays_close_across_restarts(spark, tmp_path):
+    from tidewater.streaming.carried import port_stays_writer
+    from tidewater.streaming.sources import report_stream
+
+    # Two made-up overlapping ports: 1 is lon [4, 6] x lat [54, 56], 2 is lon [5, 7] x lat [55, 57].
+    ports = spark.createDataFrame([(1, 4.0, 54.0, 6.0, 56.0), (2, 5.0, 55.0, 7.0, 57.0)],
+                                  "port_id INT, lon_min DOUBLE, lat_min DOUBLE, lon_max DOUBLE, lat_max DOUBLE")
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    # Vessel 1 enters both ports at 00:01, leaves port 2 at 00:02 and port 1 only in the second run.
+    first = [(1, "00:00:00", 1, 0.0, 0.0), (2, "00:01:00", 1, 5.0, 55.0), (3, "00:02:00", 1, 4.5, 54.5),
+             (4, "00:03:00", 1, NAN, 54.5), (5, "00:10:00", 2, 0.0, 0.0)]
+    second = [(6, "00:20:00", 1, 0.0, 0.0), (7, "00:40:00", 3, 0.0, 0.0)]
+
+    def land(rows):
+        data = [(i, ts(f"2011-01-03 {t}"), m, lon, lat, 1.0, 0.0) for i, t, m, lon, lat in rows]
+        spark.createDataFrame(data, REPORT).coalesce(1).write.mode("append").parquet(str(landing))
+
+    def run():
+        stream = report_stream(spark, str(landing))
+        run_stream(stream.writeStream.foreachBatch(port_stays_writer(spark, str(out), ports)),
+                   str(tmp_path / "ck"), "stays_test")
+
+    def stays():
+        return sorted((r["port_id"], r["arrive_t"].strftime("%H:%M"), r["depart_t"].strftime("%H:%M"), r["seconds"])
+                      for r in spark.read.parquet(str(out / "sink")).collect())
+
+    land(first)
+    run()
+    assert stays() == [(2, "00:01", "00:02", 60)]
+    land(second)
+    run()
+    assert stays() == [(1, "00:01", "00:20", 1140), (2, "00:01", "00:02", 60)]
