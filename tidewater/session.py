@@ -2,9 +2,9 @@
 
 All jobs read and write event times in UTC.  Intermediate tables, stream
 checkpoints and staged files live under the cluster's checkpoint folder
-(``spark.checkpoint.dir``), which every executor can reach.  Only when the
-session names none (a local run or a test) does the library pick a fresh
-folder of its own.
+(``spark.checkpoint.dir``), which every executor can reach.  Only a
+local-mode session without that setting (a test) gets a fresh folder of its
+own.
 """
 
 from __future__ import annotations
@@ -24,14 +24,18 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Folder for lineage cuts and job-owned tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    if the session names none, set a fresh local one, as tests do.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    If the session names none, a local-mode session (a test or a laptop run)
+    gets a fresh local folder; on a cluster that would be a folder only one
+    machine sees, so the setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="run-")
         sc.setCheckpointDir(root)
     elif sc.getCheckpointDir() is None:
