@@ -16,9 +16,10 @@ Plan:
 
 * neighbours: points are bucketed into cubes of side eps (degrees) by
   eps * time_scale (seconds).  Any neighbour lies in one of the 27 cubes
-  around a point, so one side is copied to its own cube and the 13 cubes of
-  one half-space, joined on the cube, refined by the exact distance and then
-  emitted in both directions (14 copies instead of 27).
+  around a point, so one side is copied to its own cube and those of the 13
+  cubes of one half-space that lie within eps of it (about 8.6 copies on
+  average instead of 27), joined on the cube, refined by the exact distance
+  and then emitted in both directions.
 * core distance: ``row_number`` over each point's neighbours by distance.
 * clusters: connected components of the core-core graph by alternating
   large-star / small-star rounds (Kiveris et al., 2014), which take a
@@ -63,7 +64,22 @@ def neighbours(points: DataFrame, eps: float = DENSITY_EPS,
     p = _cubes(points.select("id", "lon", "lat", "t"), eps, time_scale)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dt).alias("dt"))
                         for dx, dy, dt in _HALF_OFFSETS])
+    tsec = F.unix_micros("t") / F.lit(1e6)
+    span_t = eps * time_scale
+
+    def gap(v: F.Column, cell: str, step: str, side: float) -> F.Column:
+        # Distance from the point to the neighbour cube along one axis (0 for its own cube).
+        low, high = F.col(cell) * F.lit(side), (F.col(cell) + F.lit(1)) * F.lit(side)
+        return F.greatest(F.lit(0.0), F.when(F.col(step) > 0, high - v)
+                          .when(F.col(step) < 0, v - low).otherwise(F.lit(0.0)))
+
+    gx, gy = gap(F.col("lon"), "cx", "o.dx", eps), gap(F.col("lat"), "cy", "o.dy", eps)
+    gt = gap(tsec, "ct", "o.dt", span_t) / F.lit(float(time_scale))
+    # A copy can only meet a point of the target cube when the cube lies within eps of it; the slack
+    # keeps rounding from dropping a true neighbour (pairs are refined by the exact distance below).
+    reachable = F.sqrt(gx * gx + gy * gy) + gt <= F.lit(eps * (1 + 1e-9) + 1e-12)
     shifted = (p.withColumn("o", F.explode(offsets))
+               .filter(reachable)
                .select(F.col("id").alias("b_id"), F.col("lon").alias("b_lon"), F.col("lat").alias("b_lat"),
                        F.col("t").alias("b_t"),
                        (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
