@@ -138,3 +138,18 @@ def test_carried_port_stays_close_across_restarts(spark, tmp_path):
     land(second)
     run()
     assert stays() == [(1, "00:01", "00:20", 1140), (2, "00:01", "00:02", 60)]
+
+
+def test_snapshot_table_keeps_recent_versions_it_wrote(spark, tmp_path):
+    from tidewater.streaming.sinks import SnapshotTable, list_versions
+
+    path = str(tmp_path / "table")
+    initial = spark.createDataFrame([(1, 0)], "k INT, v INT")
+    earlier = SnapshotTable.create(spark, "t", initial, path=path)
+    earlier.merge(lambda cur: cur.withColumn("v", F.col("v") + 1), version=1)
+    table = SnapshotTable(spark, path, keep=2)
+    for version in range(2, 6):
+        table.merge(lambda cur: cur.withColumn("v", F.col("v") + 1), version=version)
+    # Versions 0 and 1 came from another writer and stay; this one keeps its newest two.
+    assert list_versions(spark, path) == [0, 1, 4, 5]
+    assert table.read().first()["v"] == 5

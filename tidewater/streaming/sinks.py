@@ -51,14 +51,18 @@ class SnapshotTable:
     keys, not the number of reports.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        # With ``keep``, versions this object wrote are removed once ``keep``
+        # newer ones exist; versions from earlier runs are never touched.
+        self.keep = keep
+        self._written: list[int] = []
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, initial: DataFrame,
-               path: str | None = None) -> "SnapshotTable":
-        t = cls(spark, path or scratch_path(spark, name))
+               path: str | None = None, keep: int | None = None) -> "SnapshotTable":
+        t = cls(spark, path or scratch_path(spark, name), keep)
         if not list_versions(spark, t.path):
             initial.write.mode("overwrite").parquet(f"{t.path}/version=0")
         return t
@@ -74,6 +78,14 @@ class SnapshotTable:
     def merge(self, fn: Callable[[DataFrame], DataFrame], version: int) -> None:
         current = self.read(before=version)
         fn(current).write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        if version not in self._written:
+            self._written.append(version)
+        if self.keep is not None:
+            newest = max(self._written)
+            for v in [v for v in self._written if v <= newest - self.keep]:
+                fs, p = _fs(self.spark, f"{self.path}/version={v}")
+                fs.delete(p, True)
+                self._written.remove(v)
 
 
 def batch_table_writer(path: str, columns: list[str] | None = None) -> Callable[[DataFrame, int], None]:
