@@ -158,7 +158,7 @@ def heatmap_fixed_job(spark: SparkSession, source: str, grid: DataFrame, out: st
     q1 = quarantine_job(spark, source, out, log, processing_time)
     counts = jobs.fixed_cell_counts_stream(_accepted(spark, source).withColumnRenamed("msg_id", "report_id"), grid)
     table = SnapshotTable.create(spark, "cells", grid.select("cell_id", F.lit(0).cast("bigint").alias("n")),
-                                 path=f"{out}/cells")
+                                 path=f"{out}/cells", keep=2)
 
     def merge(df: DataFrame, batch_id: int) -> None:
         upd = df.select("cell_id", F.col("n").cast("bigint").alias("n"))
@@ -228,7 +228,7 @@ def fixed_cells_report_job(spark: SparkSession, source: str, grid: DataFrame, ou
     use_utc(spark)
     counts = jobs.fixed_cell_counts_stream(report_stream(spark, source), grid)
     table = SnapshotTable.create(spark, "cells", grid.limit(0).select(
-        "cell_id", F.lit(0).cast("bigint").alias("n")), path=f"{out}/cells")
+        "cell_id", F.lit(0).cast("bigint").alias("n")), path=f"{out}/cells", keep=2)
 
     def merge(df: DataFrame, batch_id: int) -> None:
         upd = df.select("cell_id", F.col("n").cast("bigint").alias("n"))
@@ -284,7 +284,7 @@ def upsert_latest_speed_job(spark: SparkSession, source: str, initial: DataFrame
     use_utc(spark)
     w = jobs.avg_speed_stream(report_stream(spark, source))
     table = SnapshotTable.create(spark, "latest", initial.select("mmsi", "speed", "written_at"),
-                                 path=f"{out}/latest")
+                                 path=f"{out}/latest", keep=2)
 
     def merge(df: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(df.select("mmsi", "window_start", "avg_speed"), "mmsi", "window_start")
