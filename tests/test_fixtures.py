@@ -206,3 +206,14 @@ def test_haversine_passes_nan_and_null_through(spark):
         haversine_km(F.lit(0.0), F.lit(0.0), F.lit(180.0), F.lit(0.0)).alias("antipode")).first()
     assert math.isnan(row["nan"]) and row["null"] is None
     assert row["antipode"] == pytest.approx(math.pi * 6371.0088)
+
+
+def test_report_gaps_longer_than_ten_minutes(spark):
+    from tidewater.operators.trajectory import report_gaps
+
+    r = reports(spark, [("2011-03-01 10:00:00", 1, 10.0, 55.0, 1.0), ("2011-03-01 10:10:00", 1, NAN, 55.0, 1.0),
+                        ("2011-03-01 10:40:01", 1, 10.0, 55.0, 1.0), ("2011-03-01 10:40:01", 1, 10.0, 55.0, 1.0),
+                        ("2011-03-01 12:00:00", 1, 10.0, 55.0, 1.0), ("2011-03-01 10:05:00", 2, 0.0, 0.0, 1.0)])
+    got = sorted((x["mmsi"], x["report_id"], x["seconds"]) for x in report_gaps(r).collect())
+    # Exactly 10 minutes is not a gap; the NaN-position report still ends a silence; a lone report has none.
+    assert got == [(1, 2, 1801), (1, 4, 4799)]

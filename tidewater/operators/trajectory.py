@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.geo import sequence_text
 from tidewater.functions.time import tumble
+from tidewater.operators.sequence import with_neighbours
 from tidewater.schema import SHORT_WINDOW, StBox
 
 
@@ -55,3 +56,25 @@ def trajectory_at_box(reports: DataFrame, box: StBox, duration: str = "1 day",
     afterwards, and lets the box test reach the scan.
     """
     return trajectory_text(reports.filter(box.contains(t=None)), duration, tie)
+
+
+# Silence between two reports of a vessel that counts as a reporting gap, in seconds.
+GAP_SECONDS = 600
+
+
+def report_gaps(reports: DataFrame, min_seconds: int = GAP_SECONDS, tie: str = "report_id") -> DataFrame:
+    """``mmsi, report_id, gap_start, gap_end, seconds``: silences longer than ``min_seconds``.
+
+    Consecutive reports of a vessel in ``(t, tie)`` order; a gap starts at the
+    report before the silence (``report_id``) and ends at the next report.
+    Every report counts, a NaN position included: it still shows the
+    transmitter was on.  The next report comes from the time-bucketed
+    neighbour step, so a vessel id shared by many transmitters is not one task.
+    """
+    r = reports.select(tie, "mmsi", "t")
+    s = with_neighbours(r, ["mmsi"], [], tie=tie, prev=False)
+    seconds = (F.unix_seconds("next_t") - F.unix_seconds("t")).cast("bigint")
+    return (s.filter(F.col("next_t").isNotNull())
+            .select("mmsi", F.col(tie), F.col("t").alias("gap_start"), F.col("next_t").alias("gap_end"),
+                    seconds.alias("seconds"))
+            .filter(F.col("seconds") > F.lit(min_seconds)))

@@ -316,6 +316,11 @@ def port_transitions(spark: SparkSession, root: str) -> DataFrame:
     return ports.transitions(_reports(spark, root))
 
 
+def report_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """``mmsi, report_id, gap_start, gap_end, seconds`` for silences longer than 10 minutes per vessel."""
+    return trajectory.report_gaps(_reports(spark, root))
+
+
 def trajectory_speed_profile(spark: SparkSession, root: str) -> DataFrame:
     """``mmsi, day, reports, distance_km, duration_s, implied_speed_kn, reported_speed_kn`` per vessel and day."""
     return speed.speed_profile(_reports(spark, root))
