@@ -6,11 +6,13 @@ expressions, so the same code serves batch tables and Structured Streaming.
 Subpackages:
 
 * ``sources``    - reading tables, decoding bus records (JSON, text lines), CSV files
-* ``functions``  - column expressions: boxes, grid cells, time text, instant text
-* ``operators``  - windowed aggregates, heatmaps, trajectories, port patterns,
-                   density clustering and outlier detection
+* ``functions``  - column expressions: boxes, grid cells, distances, event time and windows,
+                   time text, instant text
+* ``operators``  - windowed aggregates, heatmaps, trajectories and reporting gaps, port
+                   patterns, stays and turnaround, density clustering and outlier detection
 * ``plans``      - named jobs that read tables from a folder and compose operators
-* ``streaming``  - stream readers, sinks, stateful pattern processors, metrics
+* ``streaming``  - stream readers, sinks, per-vessel state carried across micro-batches,
+                   a keyed stateful pattern processor, metrics
 """
 
 __all__ = ["schema", "session"]
