@@ -19,6 +19,7 @@ from tidewater.functions.geo import instant_text as instant_text_expr
 from tidewater.functions.geo import out_of_port as out_of_port_expr
 from tidewater.functions.geo import st_distance as st_distance_expr
 from tidewater.functions.geo import with_uniform_cell
+from tidewater.functions.time import tumble
 from tidewater.operators import counts, density, heatmap, outliers, ports, speed, trajectory
 from tidewater.operators.boxes import match_boxes, with_aggregates
 from tidewater.operators.sequence import with_neighbours
@@ -384,7 +385,7 @@ def port_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     p = read_table(spark, root, "ports")
     r = _reports(spark, root).select("report_id", "mmsi", "t", "lon", "lat")
     m = match_boxes(r, p, ["port_id"])
-    return (m.groupBy("port_id", F.window("t", "1 day").alias("w"))
+    return (m.groupBy("port_id", tumble("1 day").alias("w"))
             .agg(F.count_distinct("mmsi").alias("vessels"), F.count(F.lit(1)).alias("points"))
             .select("port_id", F.col("w.start").alias("day"), "vessels", "points"))
 
