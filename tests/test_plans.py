@@ -22,3 +22,12 @@ def test_no_all_pairs_join(spark, small_dir, name):
     plan = getattr(batch, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_box_bounds_reach_the_scan(spark, small_dir):
+    df = batch.trajectory_at_box(spark, small_dir)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    pushed = [line for line in df._jdf.queryExecution().explainString(mode).split("\n") if "PushedFilters" in line]
+    assert pushed
+    for bound in ("GreaterThanOrEqual(lon,", "LessThanOrEqual(lon,", "GreaterThanOrEqual(lat,", "LessThanOrEqual(lat,"):
+        assert any(bound in line for line in pushed), bound
