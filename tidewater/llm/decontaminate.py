@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.documents import identified, stored
@@ -129,58 +129,87 @@ class _Index:
         return best // _FAR, base + best % _FAR, end
 
 
-def _matches(rows: list[tuple]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    items, parts, of, segments = (list(c) for c in zip(*rows))
+    def find(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """Places of segments in texts: ``doc`` and ``segment`` by their index, ``begin`` and ``end`` in characters, and ``edits``."""
+        data, plain, places, offsets = _plain(texts)
+        shift = _GAP * np.arange(1, len(offsets))
+        text = np.zeros(len(plain) + _GAP * len(offsets), np.uint8)
+        text[np.arange(len(plain)) + np.repeat(shift, np.diff(offsets))] = plain
+        segment, band = self.bands(text)
+        edits, start, end = self.align(text, segment, band)
+        good = edits <= self.edits[segment]
+        segment, edits, start, end = segment[good], edits[good], start[good], end[good]
+        doc = np.searchsorted(offsets[:-1] + shift, end - 1, "right") - 1
+        start, end = np.maximum(start - shift[doc], offsets[doc]), np.minimum(end - shift[doc], offsets[doc + 1])
+        chars = [[np.count_nonzero(data[a:b] & 0xC0 != 0x80) for b in (places[c], places[d - 1] + 1)]
+                 for a, c, d in zip(text_bytes(texts)[1][doc], start, end)]
+        begin, end = np.array(chars, np.int64).reshape(-1, 2).T
+        return {"doc": doc, "segment": segment, "begin": begin, "end": end, "edits": edits}
+
+
+def _matches(rows: list[Row]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    items, parts, of = (pa.array([r[c] for r in rows], t) for c, t in (("item_id", pa.int64()), ("part", pa.int32()), ("parts", pa.int32())))
+    segments = [bytes(r["segment"]) for r in rows]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Index(segments)
         for batch in blocks(batches):
-            data, plain, places, offsets = _plain(batch["text"])
-            shift = _GAP * np.arange(1, len(offsets))
-            text = np.zeros(len(plain) + _GAP * len(offsets), np.uint8)
-            text[np.arange(len(plain)) + np.repeat(shift, np.diff(offsets))] = plain
-            segment, band = index.bands(text)
-            edits, start, end = index.align(text, segment, band)
-            good = edits <= index.edits[segment]
-            if not good.any():
-                continue
-            segment, edits = segment[good], edits[good]
-            doc = np.searchsorted(offsets[:-1] + shift, end[good] - 1, "right") - 1
-            start, end = np.maximum(start[good] - shift[doc], offsets[doc]), np.minimum(end[good] - shift[doc], offsets[doc + 1])
-            starts = text_bytes(batch["text"])[1][doc]
-            chars = [(int(np.count_nonzero(data[a:b] & 0xC0 != 0x80)), int(np.count_nonzero(data[a:c] & 0xC0 != 0x80)))
-                     for a, b, c in zip(starts, places[start], places[end - 1] + 1)]
+            found = {k: pa.array(v) for k, v in index.find(batch["text"]).items()}
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(doc)), batch["doc_id"].take(pa.array(doc)), pa.array([items[s] for s in segment], pa.int64()),
-                 pa.array([parts[s] for s in segment], pa.int32()), pa.array([of[s] for s in segment], pa.int32()),
-                 pa.array([c[0] for c in chars], pa.int64()), pa.array([c[1] for c in chars], pa.int64()), pa.array(edits, pa.int64())],
+                [*(batch[c].take(found["doc"]) for c in ("id", "doc_id")), *(c.take(found["segment"]) for c in (items, parts, of)),
+                 *(found[c] for c in ("begin", "end", "edits"))],
                 names=["id", "doc_id", "item_id", "part", "parts", "begin", "end", "edits"])
 
     return find
 
 
+def _clean(rows: list[Row]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    segments = [bytes(r["segment"]) for r in rows]
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _Index(segments)
+        for batch in blocks(batches):
+            clean = np.ones(batch.num_rows, bool)
+            clean[index.find(batch["text"])["doc"]] = False
+            yield batch.filter(pa.array(clean))
+
+    return keep
+
+
 _MATCH = "id long, doc_id long, item_id long, part int, parts int, begin long, end long, edits long"
 
 
+def _passes(benchmark: DataFrame) -> Iterator[list[Row]]:
+    """The benchmark's segments in parts of bounded size."""
+    segments = stored(benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+                      .mapInArrow(_segments, "item_id long, part int, parts int, segment binary").distinct(), "segments")
+    passes = math.ceil(segments.count() / SEGMENTS_AT_ONCE)
+    for n in range(passes):
+        if rows := segments.filter(F.pmod(F.xxhash64("item_id", "part"), F.lit(passes)) == n).collect():
+            yield rows
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (``item_id, text``) found in documents, one row for each document and item.
 
     ``coverage`` is the share of the item's segments found, ``begin`` and ``end`` enclose them in
     characters of the document, ``edits`` is the largest number of edits in a segment.
     """
-    spark = docs.sparkSession
-    segments = stored(benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-                      .mapInArrow(_segments, "item_id long, part int, parts int, segment binary").distinct(), "segments")
-    passes = math.ceil(segments.count() / SEGMENTS_AT_ONCE)
-    found = spark.createDataFrame([], _MATCH)
-    for n in range(passes):
-        own = segments.filter(F.pmod(F.xxhash64("item_id", "part"), F.lit(passes)) == n).collect()
-        found = found.union(identified(docs).mapInArrow(_matches([(r[0], r[1], r[2], bytes(r[3])) for r in own]), _MATCH)) if own else found
+    found = docs.sparkSession.createDataFrame([], _MATCH)
+    for rows in _passes(benchmark):
+        found = found.union(identified(docs).mapInArrow(_matches(rows), _MATCH))
     return (found.groupBy("id", "doc_id", "item_id")
             .agg((F.count_distinct("part") / F.max("parts")).alias("coverage"), F.min("begin").alias("begin"),
                  F.max("end").alias("end"), F.max("edits").alias("edits")))
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that hold no passage of the benchmark."""
+    for rows in _passes(benchmark):
+        docs = docs.mapInArrow(_clean(rows), docs.schema)
+    return docs
+
+
 def corpus_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Passages of ``benchmark`` that stand in ``documents``."""
     return benchmark_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).drop("id")

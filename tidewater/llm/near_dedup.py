@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.documents import identified, stored
+from tidewater.llm.documents import identified, identity, stored
 from tidewater.llm.words import blocks, mix, split_words, windows
 from tidewater.operators.density import connected_components
 from tidewater.sources.tables import read_table
@@ -159,6 +159,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .select("id", "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that near-duplicate groups keep; repeated rows go too."""
+    kept = near_duplicates(docs).filter("kept").select("id")
+    return (docs.select(identity().alias("id"), F.struct("*").alias("row")).join(kept, "id", "left_semi")
+            .dropDuplicates(["id"]).select(*(F.col("row")[c].alias(c) for c in docs.columns)))
+
+
 def corpus_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of each of ``documents``, and whether the document stays."""
     return near_duplicates(read_table(spark, root, "documents")).drop("id")

@@ -182,6 +182,15 @@ def score_quality(docs: DataFrame, net: Network) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scores(net), "doc_id long, score double")
 
 
+def good_documents(docs: DataFrame, net: Network, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents, with all their columns, whose score is at least ``threshold``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            yield batch.filter(pa.array(net.score(net.pooled(*_symbols(batch["text"]))[0]) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(fold: int = 5) -> Column:
     """True for about one document in ``fold``, by its id; false without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % fold == 0, F.lit(False))
