@@ -77,7 +77,8 @@ def _repeats(min_docs: int):
 def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """``id, line`` of the lines to drop: in ``min_docs`` documents or more, and not in the largest id of these."""
     order = [*_KEY, F.desc("id"), "line"]
-    found = stored(line_hashes(docs, min_chars).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range partitioning reads its input twice, once to find the ranges: hashes are kept, not computed again.
+    found = stored(stored(line_hashes(docs, min_chars), "hashes").repartitionByRange(*order).sortWithinPartitions(*order)
                    .mapInArrow(_repeats(min_docs), "h1 long, h2 long, id long, line long, settled boolean"), "lines")
     edges = found.filter("NOT settled")
     counts = (edges.select(*_KEY, "id").distinct().groupBy(*_KEY)
