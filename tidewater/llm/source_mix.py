@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.documents import identity
@@ -45,11 +45,10 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, expon
     else:
         entries = [F.lit(x) for kv in weights.items() for x in (kv[0], float(kv[1]))]
         weight = F.coalesce(F.create_map(*entries)[F.col("mix_source")], F.lit(0.0)) if entries else F.lit(0.0)
-    sizes = sizes.withColumn("weight", weight)
-    total = sizes.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    return (sizes.join(F.broadcast(total))  # one row
-            .select("mix_source", F.when(F.col("all_weight") > 0, F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size"))
-                    .otherwise(0.0).alias("rate")))
+    everywhere = Window.partitionBy(F.lit(0))  # one row for each source
+    total, all_weights = F.sum("size").over(everywhere), F.sum("weight").over(everywhere)
+    return (sizes.withColumn("weight", weight)
+            .select("mix_source", F.when(all_weights > 0, F.col("weight") / all_weights * total / F.col("size")).otherwise(0.0).alias("rate")))
 
 
 def poisson_tables(rates: DataFrame) -> DataFrame:
