@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidewater.llm.token_files import default_tokenizer, read_token_files, token_index, write_token_files
+from tidewater.llm.token_files import _Encoder, default_tokenizer, read_token_files, token_index, write_token_files
 
 
 def expected(rows, end_id=0):
@@ -51,3 +53,15 @@ def test_failed_task_leaves_no_shard(spark, documents, tmp_path):
     with pytest.raises(Exception):
         write_token_files(documents([(1, "a")]), f"{tmp_path}/f", f"{tmp_path}/missing.json")
     assert not list((tmp_path / "f").glob("*.ids"))
+
+
+def test_pieces_join_to_the_ids_of_the_whole_text():
+    marks = ["a", "b ", " ", "  ", "\n", "\t", "'s", "é", "12", ".", "!", "\x1c", "\x85", "\xa0", "漢", "<|endoftext|>", "\u3000", "the ", "²", "½3",
+             "x'", "'", "\u0301", "|", "Ⅷ", "٣", "»", "\u2009", "…", "\r\n", "B"]
+    r = random.Random(6)
+    texts = ["".join(r.choices(marks, k=r.randint(0, 12))) for _ in range(20_000)]
+    encode = _Encoder(default_tokenizer(), 0)
+    ids, sizes = encode(pa.array(texts))
+    again, _ = encode(pa.array(texts))
+    whole = [[*e.ids, 0] for e in encode.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert sizes.tolist() == [len(w) for w in whole] and ids.tolist() == again.tolist() == sum(whole, [])
