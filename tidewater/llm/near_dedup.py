@@ -37,8 +37,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 CHUNKS = 12
 _PARTS = 4 * CHUNKS
-#: Signatures that differ in more parts than this aren't compared in full: the chance that a pair at the threshold does is below 1e-8.
-LARGEST_DISTANCE = 31
+#: Signatures that differ in more parts than this aren't compared in full: the chance that a pair at the threshold does is about 1e-6.
+LARGEST_DISTANCE = 27
 _MULTIPLIERS = mix(np.arange(1, _PARTS + 1)) | np.uint64(1)
 
 
@@ -124,23 +124,29 @@ def _labels(ids: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links ``u, v`` that join all classes (``id, signature``) of each near-duplicate group."""
+    """Links ``u, v`` that join all classes (``id, signature, n_shingles``) of each near-duplicate group."""
     entries = classes.select("id", F.explode(_keys()).alias("key"))
-    centres = entries.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("last")).filter("centre < last")
-    buckets = stored(entries.join(centres, "key").select("key", "id", "centre"), "buckets")
-    own = classes.select(F.col("id").alias("u"), F.col("signature").alias("a"))
-    other = classes.select(F.col("id").alias("v"), F.col("signature").alias("b"))
-    near = _distance("a", "b") <= LARGEST_DISTANCE
-    stars = stored(buckets.filter("centre < id").select(F.col("centre").alias("u"), F.col("id").alias("v")).distinct()
+    sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = stored(entries.join(sizes, "key").select("key", "id", "n"), "members")
+    # The centre of a bucket is the class that shares most keys with others: of many copies, most likely the original.
+    shared = members.groupBy("id").agg(F.sum("n").alias("shared"))
+    centres = members.join(shared, "id").groupBy("key").agg(F.max_by("id", F.struct("shared", -F.col("id"))).alias("centre"))
+    buckets = stored(members.join(centres, "key").select("key", "id", "centre"), "buckets")
+    own = classes.select(F.col("id").alias("u"), F.col("signature").alias("a"), F.col("n_shingles").alias("m"))
+    other = classes.select(F.col("id").alias("v"), F.col("signature").alias("b"), F.col("n_shingles").alias("n"))
+    # Sets of too different sizes can't be similar enough.
+    near = (100 * F.least("m", "n") >= MIN_SIMILARITY_PERCENT * F.greatest("m", "n")) & (_distance("a", "b") <= LARGEST_DISTANCE)
+    stars = stored(buckets.filter("centre <> id").select(F.least("centre", "id").alias("u"), F.greatest("centre", "id").alias("v")).distinct()
                    .join(own, "u").join(other, "v").filter(near).select("u", "v"), "stars")
     links = stored(confirmed(docs, stars), "links")
 
     # Buckets whose members aren't all in one group yet: compare across the groups.
     labelled = buckets.join(_labels(buckets.select("id").distinct(), links), "id").select("key", "id", "label")
     mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("key")
-    rest = stored(labelled.join(mixed, "key").join(classes.select("id", "signature"), "id"), "mixed")
-    x = rest.select("key", F.col("id").alias("u"), F.col("label").alias("x"), F.col("signature").alias("a"))
-    y = rest.select(F.col("key").alias("same"), F.col("id").alias("v"), F.col("label").alias("y"), F.col("signature").alias("b"))
+    rest = stored(labelled.join(mixed, "key").join(classes, "id"), "mixed")
+    x = rest.select("key", F.col("id").alias("u"), F.col("label").alias("x"), F.col("signature").alias("a"), F.col("n_shingles").alias("m"))
+    y = rest.select(F.col("key").alias("same"), F.col("id").alias("v"), F.col("label").alias("y"), F.col("signature").alias("b"),
+                    F.col("n_shingles").alias("n"))
     across = (x.join(y, (F.col("key") == F.col("same")) & (F.col("u") < F.col("v")) & (F.col("x") != F.col("y")) & near)
               .select("u", "v").distinct().join(stars, ["u", "v"], "left_anti"))
     return links.union(confirmed(docs, stored(across, "across")))
@@ -151,7 +157,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = identified(docs)
     found = stored(signatures(docs), "signatures")
     classes = stored(found.filter("n_shingles > 0").groupBy("h1", "h2")
-                     .agg(F.min("id").alias("id"), F.any_value("signature").alias("signature")), "classes")
+                     .agg(F.min("id").alias("id"), F.any_value("signature").alias("signature"), F.max("n_shingles").alias("n_shingles")), "classes")
     links = stored(class_links(docs, classes), "links")
     labels = classes.join(_labels(classes.select("id"), links), "id").select("h1", "h2", "label")
     component = F.coalesce("label", "id")
