@@ -12,7 +12,8 @@ Subpackages:
                    patterns, stays and turnaround, density clustering and outlier detection
 * ``plans``      - named jobs that read tables from a folder and compose operators
 * ``streaming``  - stream readers, sinks, per-vessel state carried across micro-batches,
-                   a keyed stateful pattern processor, metrics
+                   metrics
+* ``llm``        - preparing text and vector corpora for model training (may be left out)
 """
 
 __all__ = ["schema", "session"]

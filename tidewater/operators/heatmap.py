@@ -74,13 +74,6 @@ def heatmap_uniform_window(reports: DataFrame, duration: str = HEATMAP_WINDOW) -
                     "x", "y", "density"))
 
 
-def cell_visits(rows: DataFrame) -> DataFrame:
-    """``x, y, visits, vessels`` per uniform cell."""
-    c = with_uniform_cell(rows)
-    return c.groupBy("x", "y").agg(F.count(F.lit(1)).alias("visits"),
-                                   F.count_distinct("mmsi").alias("vessels"))
-
-
 def heatmap_in_areas(matched: DataFrame) -> DataFrame:
     """``area_id, x, y, points, vessels`` from reports matched to watch areas."""
     c = with_uniform_cell(matched)

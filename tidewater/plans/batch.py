@@ -89,6 +89,8 @@ def upsert_speed_latest(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- box counts
 
 def _box(t_from: str | None, t_to: str | None) -> StBox:
+    if (t_from is None) != (t_to is None):
+        raise ValueError("a period needs both t_from and t_to")
     return WATCH_BOX if t_from is None else PORT_BOX.with_period(t_from, t_to)
 
 
@@ -204,7 +206,8 @@ def parse_ais_time(spark: SparkSession, root: str) -> DataFrame:
     """``msg_id, txt, ts``: time text of each JSON report and the instant it names."""
     m = bus.report_records(_messages(spark, root))
     txt = F.from_json("value", "t STRING", {"allowNonNumericNumbers": "true"}).getField("t")
-    return (m.select("msg_id", txt.alias("txt")).filter(F.col("txt").isNotNull())
+    is_text = F.col("value").rlike(r'"t"\s*:\s*"')
+    return (m.filter(is_text).select("msg_id", txt.alias("txt")).filter(F.col("txt").isNotNull())
             .select("msg_id", "txt", bus.parse_ais_time(F.col("txt")).alias("ts")))
 
 

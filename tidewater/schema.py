@@ -112,11 +112,11 @@ class StBox:
     def parse(cls, text: str) -> "StBox":
         """Parse ``STBOX XT(((x1,y1),(x2,y2)),[t1,t2])`` or ``STBOX X(((x1,y1),(x2,y2)))``.
 
-        Times are ISO text, read as UTC.
+        The prefix ``SRID=4326;``, longitude and latitude, may stand before it.  Times are ISO text, read as UTC.
         """
         num = r"\s*(-?[0-9.]+(?:[eE][-+]?\d+)?)\s*"
         m = re.fullmatch(
-            rf"\s*STBOX\s+XT?\s*\(\s*\(\s*\({num},{num}\)\s*,\s*\({num},{num}\)\s*\)"
+            rf"\s*(?:SRID\s*=\s*4326\s*;\s*)?STBOX\s+XT?\s*\(\s*\(\s*\({num},{num}\)\s*,\s*\({num},{num}\)\s*\)"
             r"(?:\s*,\s*\[\s*([^,\]]+?)\s*,\s*([^\]]+?)\s*\])?\s*\)\s*",
             text,
         )

@@ -35,7 +35,9 @@ def _unquote(c: Column) -> Column:
 
 
 def _number(c: Column) -> Column:
-    return _unquote(c).try_cast("double")
+    # A cast alone would also take Java's type suffixes ("10D") and words such as Infinity.
+    text = _unquote(c)
+    return F.when(text.rlike(r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\s*$"), text.try_cast("double"))
 
 
 def parse_ais_time(txt: Column, fmt: str = AIS_TIME_FORMAT) -> Column:
@@ -57,7 +59,9 @@ def decode_report_json(df: DataFrame, value: str = "value",
     (NaN allowed) and ``mmsi`` a whole number that fits an INT.  Typed columns
     are null where ``ok`` is false.  All input columns are kept.
     """
-    raw = F.from_json(F.col(value), _RAW_SCHEMA, _JSON_OPTIONS)
+    # The parser stops at the object's end, so text behind it is ruled out first.
+    whole = F.when(F.col(value).rlike(r"(?s)^\s*\{.*\}\s*$"), F.col(value))
+    raw = F.from_json(whole, _RAW_SCHEMA, _JSON_OPTIONS)
     staged = df.withColumn("_raw", raw)
     t = parse_ais_time(F.col("_raw.t"), time_format)
     mmsi_d = _number(F.col("_raw.mmsi"))

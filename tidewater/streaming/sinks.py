@@ -11,6 +11,7 @@ import logging
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -101,9 +102,10 @@ def read_batch_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
         df = reader.parquet(path)
-    except Exception:  # no batch written yet
-        if schema is None:
+    except AnalysisException as e:
+        if schema is None or e.getCondition() != "PATH_NOT_FOUND":
             raise
+        # No batch has been written yet.
         return spark.createDataFrame([], schema)
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
