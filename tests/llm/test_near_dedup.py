@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tidewater.llm import near_dedup
@@ -75,3 +76,27 @@ def test_empty_and_repeated_rows(documents):
     assert result(documents([])) == {}
     rows = near_duplicates(documents([(4, "a b"), (4, "a b"), (2, "A  b"), (None, None), (9, "")])).collect()
     assert sorted((r.doc_id or 0, r.kept) for r in rows) == [(0, True), (2, True), (4, False), (4, False), (9, True)]
+
+
+def test_large_buckets_are_compared_in_blocks(documents, monkeypatch):
+    """Made-up copies of one text, most too far from each other to be linked."""
+    r = random.Random(5)
+    word = lambda: "".join(r.choices("aeinorst", k=5))
+    base = [word() for _ in range(80)]
+    rows = []
+    for i in range(60):
+        copy = list(base)
+        for _ in range(r.randint(1, 4)):
+            copy[r.randrange(len(copy))] = word()
+        rows.append((i, " ".join(copy)))
+    monkeypatch.setattr(near_dedup, "BLOCK_CLASSES", 7)
+    assert result(documents(rows)) == expected(rows)
+
+
+def test_parity_bits_keep_sets_at_the_threshold():
+    sizes = np.array([7, 70, 700, 7000])
+    assert (near_dedup._most_flipped(sizes, sizes) <= 2 * sizes / 7 + 1e-5).all()
+    r = np.random.default_rng(3)
+    for n in (70, 700, 7000):
+        flips = [np.count_nonzero(np.bincount(r.integers(0, near_dedup.PARITY_BITS, 2 * n // 7)) & 1) for _ in range(200)]
+        assert max(flips) <= near_dedup._most_flipped(np.array(n), np.array(n))

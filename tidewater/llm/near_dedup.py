@@ -10,6 +10,10 @@ one difference, so both have the same key among the chunk's four keys that each
 For a pair just at the threshold, the chance that no chunk is that close is about one in ten million.
 Every candidate link is confirmed on the full sets.
 
+Before that, parity bits rule out most pairs below the threshold: each shingle flips one of 1,024 bits
+of its document, so two documents' bits differ in at most as many places as their sets have shingles
+that only one of them holds.
+
 Copies with the same set are one class, and the classes are compared.  In each bucket of a key, all
 are first compared with one, which links most groups without forming their pairs; then only classes
 that are still in different groups are compared with each other.
@@ -39,6 +43,10 @@ CHUNKS = 12
 _PARTS = 4 * CHUNKS
 #: Signatures that differ in more parts than this aren't compared in full: the chance that a pair at the threshold does is about 1e-6.
 LARGEST_DISTANCE = 27
+PARITY_BITS = 1024
+#: Classes of a bucket that are compared with each other at once.
+BLOCK_CLASSES = 1024
+_COMPARED_ROWS, _COMPARED_PAIRS = 64, 1 << 16
 _MULTIPLIERS = mix(np.arange(1, _PARTS + 1)) | np.uint64(1)
 
 
@@ -60,6 +68,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(s) for s in sets])
         full = np.flatnonzero(sizes)
         signature, sums = np.zeros((len(sets), CHUNKS), np.uint64), np.zeros((2, len(sets)), np.uint64)
+        parity = np.zeros((len(sets), PARITY_BITS // 8), np.uint8)
         if len(full):
             flat, at = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
             for k, m in enumerate(_MULTIPLIERS):
@@ -67,16 +76,20 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 signature[full, k // 4] |= part << np.uint64(16 * (k % 4))
             for k in range(2):
                 sums[k, full] = np.add.reduceat(mix(flat + np.uint64(k + 1)), at)
+            for i in full:
+                flips = np.bincount((sets[i] % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+                parity[i] = np.packbits(flips & 1)
         yield pa.RecordBatch.from_arrays(
             [batch["id"], batch["doc_id"], pa.array(sizes, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums),
-             pa.FixedSizeListArray.from_arrays(pa.array(signature.view(np.int64).ravel()), CHUNKS).cast(pa.list_(pa.int64()))],
-            names=["id", "doc_id", "n_shingles", "h1", "h2", "signature"])
+             *(pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1] * x.itemsize // 8).cast(pa.list_(pa.int64()))
+               for x in (signature, parity))],
+            names=["id", "doc_id", "n_shingles", "h1", "h2", "signature", "parity"])
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``id, doc_id, n_shingles, h1, h2, signature``: size and 128-bit hash of the set, and 12 numbers of four 16-bit parts."""
+    """``id, doc_id, n_shingles, h1, h2, signature, parity``: size, 128-bit hash, MinHash parts (four in a number) and parity bits of the set."""
     return docs.select("id", "doc_id", "text").mapInArrow(
-        _signatures, "id long, doc_id long, n_shingles long, h1 long, h2 long, signature array<long>")
+        _signatures, "id long, doc_id long, n_shingles long, h1 long, h2 long, signature array<long>, parity array<long>")
 
 
 def _keys() -> Column:
@@ -99,6 +112,76 @@ def _distance(a: str, b: str) -> Column:
     return reduce(Column.__add__, map(differing, range(CHUNKS)))
 
 
+def _most_flipped(m: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """In how many parity bits sets of these sizes can differ and still be similar enough.
+
+    They flip no more bits than there are shingles in one set only.  If those are many, fewer bits are left flipped:
+    the chance of over five standard deviations above the mean is below one in a million.
+    """
+    single = (m + n) * ((100 - MIN_SIMILARITY_PERCENT) / (100 + MIN_SIMILARITY_PERCENT))
+    odd = (1 - (1 - 2 / PARITY_BITS) ** single) / 2
+    return np.minimum(single, PARITY_BITS * odd + 5 * np.sqrt(PARITY_BITS * odd * (1 - odd))) + 1e-6
+
+
+def _compare(bucket: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Pairs of a bucket's block pair that are in different groups so far and may be similar enough."""
+    ids, labels, blocks_, sizes = (bucket[c].to_numpy() for c in ("id", "label", "block", "n_shingles"))
+    signature, parity = (bucket[c].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1) for c in ("signature", "parity"))
+    parts = signature.view(np.uint16)
+    across = bucket["i"][0].as_py() != bucket["j"][0].as_py()
+    for start in range(0, len(ids), _COMPARED_ROWS):
+        rows = slice(start, start + _COMPARED_ROWS)
+        flipped = np.zeros((len(ids[rows]), len(ids)), np.uint16)
+        for word in range(parity.shape[1]):
+            flipped += np.bitwise_count(parity[rows, word, None] ^ parity[None, :, word])
+        near = (flipped <= _most_flipped(sizes[rows, None], sizes)) & (labels[rows, None] != labels) & (ids[rows, None] < ids)
+        if across:
+            near &= blocks_[rows, None] != blocks_
+        u, v = np.nonzero(near)
+        u += start
+        for at in range(0, len(u), _COMPARED_PAIRS):
+            x, y = u[at : at + _COMPARED_PAIRS], v[at : at + _COMPARED_PAIRS]
+            alike = (100 * np.minimum(sizes[x], sizes[y]) >= MIN_SIMILARITY_PERCENT * np.maximum(sizes[x], sizes[y])) & (
+                (parts[x] != parts[y]).sum(axis=1) <= LARGEST_DISTANCE)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[x[alike]]), pa.array(ids[y[alike]])], names=["u", "v"])
+
+
+def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare within each run of rows with the same ``key, i, j``; a run may span batches."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        run = np.stack([batch[c].to_numpy() for c in ("key", "i", "j")])
+        edges = [0, *(np.flatnonzero((run[:, 1:] != run[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        if waiting and any(waiting[0][c][0] != batch[c][0] for c in ("key", "i", "j")):
+            yield from _compare(pa.Table.from_batches(waiting))
+            waiting = []
+        for a, b in zip(edges[:-1], edges[1:]):
+            waiting.append(batch.slice(a, b - a))
+            if b < batch.num_rows:
+                yield from _compare(pa.Table.from_batches(waiting))
+                waiting = []
+    if waiting:
+        yield from _compare(pa.Table.from_batches(waiting))
+
+
+def _across_groups(entries: DataFrame) -> DataFrame:
+    """Pairs ``u, v`` of classes with a common ``key`` and different ``label`` that may be similar enough.
+
+    A large bucket is cut into blocks, and each pair of its blocks is compared by itself, so no task holds more than two.
+    """
+    sizes = entries.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES).cast("int").alias("blocks"))
+    cut = entries.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    paired = (cut.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumns({"i": F.least("block", "with"), "j": F.greatest("block", "with")}))
+    # A given number of partitions, as their work is far larger than their few bytes suggest.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (paired.select("key", "i", "j", "block", "id", "label", "n_shingles", "signature", "parity")
+            .repartition(tasks, "key", "i", "j").sortWithinPartitions("key", "i", "j")
+            .mapInArrow(_compare_buckets, "u long, v long").distinct())
+
+
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         sets = _sets(batch["text"])
@@ -124,7 +207,7 @@ def _labels(ids: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links ``u, v`` that join all classes (``id, signature, n_shingles``) of each near-duplicate group."""
+    """Links ``u, v`` that join all classes (``id, n_shingles, signature, parity``) of each near-duplicate group."""
     entries = classes.select("id", F.explode(_keys()).alias("key"))
     sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = stored(entries.join(sizes, "key").select("key", "id", "n"), "members")
@@ -132,8 +215,8 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     shared = members.groupBy("id").agg(F.sum("n").alias("shared"))
     centres = members.join(shared, "id").groupBy("key").agg(F.max_by("id", F.struct("shared", -F.col("id"))).alias("centre"))
     buckets = stored(members.join(centres, "key").select("key", "id", "centre"), "buckets")
-    own = classes.select(F.col("id").alias("u"), F.col("signature").alias("a"), F.col("n_shingles").alias("m"))
-    other = classes.select(F.col("id").alias("v"), F.col("signature").alias("b"), F.col("n_shingles").alias("n"))
+    own, other = (classes.select(F.col("id").alias(i), F.col("signature").alias(s), F.col("n_shingles").alias(n))
+                  for i, s, n in (("u", "a", "m"), ("v", "b", "n")))
     # Sets of too different sizes can't be similar enough.
     near = (100 * F.least("m", "n") >= MIN_SIMILARITY_PERCENT * F.greatest("m", "n")) & (_distance("a", "b") <= LARGEST_DISTANCE)
     stars = stored(buckets.filter("centre <> id").select(F.least("centre", "id").alias("u"), F.greatest("centre", "id").alias("v")).distinct()
@@ -143,12 +226,8 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     # Buckets whose members aren't all in one group yet: compare across the groups.
     labelled = buckets.join(_labels(buckets.select("id").distinct(), links), "id").select("key", "id", "label")
     mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("key")
-    rest = stored(labelled.join(mixed, "key").join(classes, "id"), "mixed")
-    x = rest.select("key", F.col("id").alias("u"), F.col("label").alias("x"), F.col("signature").alias("a"), F.col("n_shingles").alias("m"))
-    y = rest.select(F.col("key").alias("same"), F.col("id").alias("v"), F.col("label").alias("y"), F.col("signature").alias("b"),
-                    F.col("n_shingles").alias("n"))
-    across = (x.join(y, (F.col("key") == F.col("same")) & (F.col("u") < F.col("v")) & (F.col("x") != F.col("y")) & near)
-              .select("u", "v").distinct().join(stars, ["u", "v"], "left_anti"))
+    rest = labelled.join(mixed, "key").join(classes, "id")
+    across = _across_groups(rest).join(stars, ["u", "v"], "left_anti")
     return links.union(confirmed(docs, stored(across, "across")))
 
 
@@ -157,7 +236,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = identified(docs)
     found = stored(signatures(docs), "signatures")
     classes = stored(found.filter("n_shingles > 0").groupBy("h1", "h2")
-                     .agg(F.min("id").alias("id"), F.any_value("signature").alias("signature"), F.max("n_shingles").alias("n_shingles")), "classes")
+                     .agg(F.min("id").alias("id"), F.any_value("signature").alias("signature"), F.any_value("parity").alias("parity"),
+                          F.max("n_shingles").alias("n_shingles")), "classes")
     links = stored(class_links(docs, classes), "links")
     labels = classes.join(_labels(classes.select("id"), links), "id").select("h1", "h2", "label")
     component = F.coalesce("label", "id")
