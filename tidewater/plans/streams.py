@@ -11,50 +11,33 @@ written idempotently, so a stop and restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidewater.operators import outliers, ports, speed
+from tidewater.operators import outliers, speed
 from tidewater.schema import AIS_DASH_TIME_FORMAT, PORT_BOX, WATCH_BOX, StBox
 from tidewater.session import use_utc
 from tidewater.sources import bus
 from tidewater.sources.tables import valid_reports
 from tidewater.streaming import jobs
 from tidewater.streaming.carried import port_events_writer, port_stays_writer
+from tidewater.streaming.port_patterns import port_patterns_writer
+from tidewater.streaming.progress import ProgressLog
 from tidewater.streaming.sinks import SnapshotTable, batch_table_writer, latest_per_key
 from tidewater.streaming.sources import message_stream, report_stream
 
 
-@dataclass
-class RunLog:
-    """Progress of the queries a job started, kept for metrics."""
-
-    progress: dict[str, list[dict]] = field(default_factory=dict)
-
-    def add(self, name: str, q: StreamingQuery) -> None:
-        self.progress.setdefault(name, []).extend(_as_dict(p) for p in q.recentProgress)
-
-
-def _as_dict(p) -> dict:
-    if isinstance(p, dict):
-        return p
-    return json.loads(p.json)
-
-
-def run_stream(writer: DataStreamWriter, checkpoint: str, name: str, log: RunLog | None = None,
+def run_stream(writer: DataStreamWriter, checkpoint: str, name: str, log: ProgressLog | None = None,
               processing_time: str | None = None) -> StreamingQuery:
     """Start a query with its checkpoint; wait for it unless it runs continuously."""
     w = writer.option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
-    q = w.start()
+    q = log.start(w, name) if log else w.start()
     if not processing_time:
         q.awaitTermination()
-        if log is not None:
-            log.add(name, q)
+        if log:
+            log.wait(q)
     return q
 
 
@@ -65,7 +48,7 @@ def _append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 # ---------------------------------------------------------------- bus records in
 
-def quarantine_job(spark: SparkSession, source: str, out: str, log: RunLog | None = None,
+def quarantine_job(spark: SparkSession, source: str, out: str, log: ProgressLog | None = None,
                    processing_time: str | None = None, time_format: str | None = None) -> StreamingQuery:
     """Split JSON bus records into ``out/good`` reports and ``out/quarantine`` rejects.
 
@@ -98,7 +81,7 @@ def _accepted(spark: SparkSession, source: str, time_format: str | None = None)
     return d.filter("ok").select("msg_id", "t", "mmsi", "lon", "lat", "speed", "course")
 
 
-def avg_speed_job(spark: SparkSession, source: str, out: str, log: RunLog | None = None,
+def avg_speed_job(spark: SparkSession, source: str, out: str, log: ProgressLog | None = None,
                   processing_time: str | None = None) -> list[StreamingQuery]:
     """Bus records to ``out/sink``: ``mmsi BIGINT, window_start, window_end, speed FLOAT``.
 
@@ -115,7 +98,7 @@ def avg_speed_job(spark: SparkSession, source: str, out: str, log: RunLog | None
 
 
 def area_count_job(spark: SparkSession, source: str, out: str, box: StBox = WATCH_BOX,
-                   log: RunLog | None = None, processing_time: str | None = None) -> list[StreamingQuery]:
+                   log: ProgressLog | None = None, processing_time: str | None = None) -> list[StreamingQuery]:
     """Bus records to ``out/sink``: ``area, count INT, window_start, window_end`` per 10-second window."""
     q1 = quarantine_job(spark, source, out, log, processing_time)
     c = jobs.count_in_box_stream(_accepted(spark, source), box).select(
@@ -126,7 +109,7 @@ def area_count_job(spark: SparkSession, source: str, out: str, box: StBox = WATC
 
 
 def port_outside_sliding_job(spark: SparkSession, source: str, out: str, box: StBox = WATCH_BOX,
-                             log: RunLog | None = None,
+                             log: ProgressLog | None = None,
                              processing_time: str | None = None) -> list[StreamingQuery]:
     """Bus records to ``out/sink``: ``window_start, window_end, n`` reports outside the box."""
     q1 = quarantine_job(spark, source, out, log, processing_time)
@@ -137,18 +120,19 @@ def port_outside_sliding_job(spark: SparkSession, source: str, out: str, box: St
 
 
 def port_events_job(spark: SparkSession, source: str, out: str, box: StBox = PORT_BOX,
-                    log: RunLog | None = None, processing_time: str | None = None) -> list[StreamingQuery]:
-    """Bus records to ``out/sink``: ``mmsi, kind, t, message`` for arrival/departure patterns."""
-    q1 = quarantine_job(spark, source, out, log, processing_time)
-    writer = port_events_writer(spark, out, "patterns", box, id_col="msg_id", finish=lambda ev: ev.select(
-        "mmsi", "kind", "t", ports.pattern_message().alias("message")))
-    q2 = run_stream(_accepted(spark, source).writeStream.foreachBatch(writer), f"{out}/_checkpoints/sink",
-                    "port_events", log, processing_time)
-    return [q1, q2]
+                    log: ProgressLog | None = None, processing_time: str | None = None) -> list[StreamingQuery]:
+    """Bus records to arrival and departure messages in ``out/sink``, late records included.
+
+    Read them with :func:`tidewater.streaming.port_patterns.read_port_patterns`.
+    """
+    use_utc(spark)
+    decoded = bus.decode_report_json(bus.report_records(message_stream(spark, source)))
+    return [run_stream(decoded.writeStream.foreachBatch(port_patterns_writer(spark, out, box)), f"{out}/_checkpoints/sink",
+                       "port_events", log, processing_time)]
 
 
 def heatmap_fixed_job(spark: SparkSession, source: str, grid: DataFrame, out: str,
-                      log: RunLog | None = None, processing_time: str | None = None) -> list[StreamingQuery]:
+                      log: ProgressLog | None = None, processing_time: str | None = None) -> list[StreamingQuery]:
     """Bus records to a running count per grid cell, kept in the snapshot table ``out/cells``.
 
     Every micro-batch emits the updated cell counts (update mode) and merges
@@ -169,7 +153,7 @@ def heatmap_fixed_job(spark: SparkSession, source: str, grid: DataFrame, out: st
     return [q1, q2]
 
 
-def heatmap_uniform_job(spark: SparkSession, source: str, out: str, log: RunLog | None = None,
+def heatmap_uniform_job(spark: SparkSession, source: str, out: str, log: ProgressLog | None = None,
                         processing_time: str | None = None) -> list[StreamingQuery]:
     """Position lines to ``out/sink``: density per 0.1-degree cell and 5-minute window.
 
@@ -184,7 +168,7 @@ def heatmap_uniform_job(spark: SparkSession, source: str, out: str, log: RunLog
     return [q]
 
 
-def trajectory_job(spark: SparkSession, source: str, out: str, log: RunLog | None = None,
+def trajectory_job(spark: SparkSession, source: str, out: str, log: ProgressLog | None = None,
                    processing_time: str | None = None) -> list[StreamingQuery]:
     """Bus records (times as ``dd-MM-yyyy HH:mm:ss``) to ``out/sink`` trajectories per 10 s."""
     q1 = quarantine_job(spark, source, out, log, processing_time, time_format=AIS_DASH_TIME_FORMAT)
@@ -198,7 +182,7 @@ def trajectory_job(spark: SparkSession, source: str, out: str, log: RunLog | Non
 # ---------------------------------------------------------------- reports in
 
 def report_window_job(spark: SparkSession, source: str, out: str, kind: str, box: StBox = WATCH_BOX,
-                      log: RunLog | None = None, processing_time: str | None = None) -> StreamingQuery:
+                      log: ProgressLog | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Windowed aggregate of a report stream to ``out/sink`` (append).
 
     ``kind``: ``avg_speed``, ``count_in_box``, ``distinct_vessels``,
@@ -221,8 +205,16 @@ def report_window_job(spark: SparkSession, source: str, out: str, kind: str, box
     return run_stream(_append_parquet(df, f"{out}/sink"), f"{out}/_checkpoints/sink", kind, log, processing_time)
 
 
+def late_rows_job(spark: SparkSession, source: str, out: str, log: ProgressLog,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Count, in ``log``, the reports that are too late for their 10-second window; nothing else is written."""
+    use_utc(spark)
+    return run_stream(jobs.reports_in_open_windows(report_stream(spark, source)).writeStream.format("noop"),
+                      f"{out}/_checkpoints/late_rows", "late_rows", log, processing_time)
+
+
 def fixed_cells_report_job(spark: SparkSession, source: str, grid: DataFrame, out: str,
-                           log: RunLog | None = None, processing_time: str | None = None) -> StreamingQuery:
+                           log: ProgressLog | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Running count per fixed cell of a report stream, merged into ``out/cells`` each batch."""
     use_utc(spark)
     counts = jobs.fixed_cell_counts_stream(report_stream(spark, source), grid)
@@ -239,7 +231,7 @@ def fixed_cells_report_job(spark: SparkSession, source: str, grid: DataFrame, ou
 
 
 def port_events_report_job(spark: SparkSession, source: str, out: str, mode: str, box: StBox = PORT_BOX,
-                           log: RunLog | None = None, processing_time: str | None = None) -> StreamingQuery:
+                           log: ProgressLog | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Port events of a report stream (``transitions`` or ``patterns``) to ``out/sink``."""
     use_utc(spark)
     r = valid_reports(report_stream(spark, source))
@@ -249,7 +241,7 @@ def port_events_report_job(spark: SparkSession, source: str, out: str, mode: str
 
 
 def port_stays_report_job(spark: SparkSession, source: str, ports: DataFrame, out: str,
-                          log: RunLog | None = None, processing_time: str | None = None) -> StreamingQuery:
+                          log: ProgressLog | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Closed stays at every named port to ``out/sink``: ``mmsi, port_id, arrive_t, depart_t, seconds``.
 
     A stay is written in the micro-batch that releases its depart; open
@@ -263,7 +255,7 @@ def port_stays_report_job(spark: SparkSession, source: str, ports: DataFrame, ou
 
 
 def speed_outliers_report_job(spark: SparkSession, source: str, stats: DataFrame, out: str,
-                              log: RunLog | None = None, processing_time: str | None = None) -> StreamingQuery:
+                              log: ProgressLog | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Stream-static join of reports with fixed history statistics, flagged rows to ``out/sink``."""
     use_utc(spark)
     r = valid_reports(report_stream(spark, source))
@@ -273,7 +265,7 @@ def speed_outliers_report_job(spark: SparkSession, source: str, stats: DataFrame
 
 
 def upsert_latest_speed_job(spark: SparkSession, source: str, initial: DataFrame, out: str,
-                            log: RunLog | None = None, processing_time: str | None = None) -> StreamingQuery:
+                            log: ProgressLog | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Keep ``out/latest`` (``mmsi BIGINT, speed FLOAT, written_at``) current from a report stream.
 
     Windows are emitted once the watermark closes them; each batch merges,
@@ -291,25 +283,3 @@ def upsert_latest_speed_job(spark: SparkSession, source: str, initial: DataFrame
 
     return run_stream(w.writeStream.outputMode("append").foreachBatch(merge), f"{out}/_checkpoints/latest",
                      "upsert_latest", log, processing_time)
-
-
-def late_rows(log: RunLog) -> list[dict]:
-    """Per query and batch: input rows and rows dropped by the watermark."""
-    rows = []
-    for name, progress in log.progress.items():
-        for p in progress:
-            ops = p.get("stateOperators") or []
-            dropped = sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops)
-            rows.append({"query": name, "batch_id": int(p["batchId"]),
-                         "input_rows": int(p.get("numInputRows", 0)), "dropped_rows": dropped})
-    return rows
-
-
-def tap_metrics(log: RunLog, name: str = "quarantine") -> list[dict]:
-    """Per batch of ``name``: raw records seen and bad records (observed metrics ``tap``)."""
-    rows = []
-    for p in log.progress.get(name, []):
-        m = (p.get("observedMetrics") or {}).get("tap")
-        if m:
-            rows.append({"batch_id": int(p["batchId"]), "records": int(m["records"]), "bad": int(m["bad"])})
-    return rows

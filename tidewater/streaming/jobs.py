@@ -39,6 +39,16 @@ def avg_speed_stream(reports: DataFrame, delay: str = WATERMARK_DELAY) -> DataFr
     return speed.avg_speed_window(with_event_time(reports, delay))
 
 
+def reports_in_open_windows(reports: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """``report_id, w`` of the reports that come in time for their 10-second window.
+
+    An aggregate combines late reports of a vessel before Spark counts them as dropped.  Here each
+    report reaches the state by itself, so that ``numRowsDroppedByWatermark`` counts reports.
+    """
+    return (with_event_time(reports, delay).select("report_id", tumble(SHORT_WINDOW).alias("w"))
+            .dropDuplicates(["report_id", "w"]))
+
+
 def count_in_box_stream(reports: DataFrame, box: StBox, slide: str | None = None,
                         delay: str = WATERMARK_DELAY) -> DataFrame:
     """``window_start, window_end, n`` reports inside ``box`` per window (0 if none)."""

@@ -21,7 +21,8 @@ from tidewater.session import scratch_path
 log = logging.getLogger(__name__)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -29,7 +30,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed ``version=<n>`` folders under ``path`` (with a ``_SUCCESS`` marker)."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     out = []
@@ -84,7 +85,7 @@ class SnapshotTable:
         if self.keep is not None:
             newest = max(self._written)
             for v in [v for v in self._written if v <= newest - self.keep]:
-                fs, p = _fs(self.spark, f"{self.path}/version={v}")
+                fs, p = hadoop_path(self.spark, f"{self.path}/version={v}")
                 fs.delete(p, True)
                 self._written.remove(v)
 
