@@ -20,7 +20,7 @@ from tidewater.functions.geo import out_of_port as out_of_port_expr
 from tidewater.functions.geo import st_distance as st_distance_expr
 from tidewater.functions.geo import with_uniform_cell
 from tidewater.functions.time import tumble
-from tidewater.operators import counts, density, heatmap, outliers, ports, speed, trajectory
+from tidewater.operators import cleaning, counts, density, heatmap, outliers, ports, speed, trajectory
 from tidewater.operators.boxes import match_boxes, with_aggregates
 from tidewater.operators.sequence import with_neighbours
 from tidewater.schema import (
@@ -29,11 +29,12 @@ from tidewater.schema import (
     DENSITY_MIN_PTS,
     PORT_BOX,
     RARE_CELL_VISITS,
+    REPORT_FIELDS,
     TIME_SCALE_SECONDS,
     WATCH_BOX,
     StBox,
 )
-from tidewater.session import checkpoint_root, use_utc
+from tidewater.session import checkpoint_root, scratch_path, use_utc
 from tidewater.sources import bus
 from tidewater.sources.tables import read_table, valid_reports
 
@@ -182,19 +183,53 @@ def ports_of_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- decoding
 
+def _split(decoded: DataFrame, name: str) -> DataFrame:
+    """Accepted records, after one pass that writes them to ``ok=true`` and the rejected ones to ``ok=false``."""
+    path = scratch_path(decoded.sparkSession, name)
+    # The text is needed for rejected records only.
+    slim = decoded.drop("topic", "kafka_partition", "kafka_offset", "kafka_ts").withColumn("value", F.when(~F.col("ok"), F.col("value")))
+    slim.write.partitionBy("ok").parquet(path)
+    return decoded.sparkSession.read.schema(slim.schema).parquet(path).filter("ok")
+
+
 def decode_ais(spark: SparkSession, root: str) -> DataFrame:
-    """``msg_id, t, mmsi, lon, lat, speed, course`` of accepted JSON bus records."""
-    return bus.decode_ais(_messages(spark, root))
+    """``msg_id, t, mmsi, lon, lat, speed, course`` of accepted JSON bus records; the others go to a quarantine table."""
+    decoded = bus.decode_report_json(bus.report_records(_messages(spark, root)))
+    return _split(decoded, "decoded_reports").select("msg_id", *REPORT_FIELDS)
 
 
 def ais_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """``msg_id, value`` of JSON bus records that do not decode."""
-    return bus.ais_rejects(_messages(spark, root))
+    """``msg_id, value`` of JSON bus records that do not decode, from the quarantine table that this writes."""
+    path = scratch_path(spark, "quarantine")
+    rejects = bus.ais_rejects(_messages(spark, root))
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def decode_vessel_line(spark: SparkSession, root: str) -> DataFrame:
-    """``msg_id, t, lat, lon`` of accepted position lines."""
-    return bus.decode_vessel_lines(_messages(spark, root))
+    """``msg_id, t, lat, lon`` of accepted position lines; the others go to a quarantine table."""
+    return _split(bus.decode_vessel_line(bus.line_records(_messages(spark, root))), "decoded_lines").select("msg_id", "t", "lat", "lon")
+
+
+def lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """``kafka_partition, delay_s, records, late, vessels``: what each watermark delay would drop."""
+    decoded = bus.decode_report_json(bus.report_records(_messages(spark, root))).filter("ok")
+    return cleaning.lateness_profile(decoded)
+
+
+def clean_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """``report_id, reason, speed, course`` of all reports, after writing them as a clean table and a quarantine.
+
+    Both are in one new folder: ``clean=true`` holds usable reports and ``clean=false`` the others with the reason,
+    each partitioned by UTC day.
+    """
+    use_utc(spark)
+    path = scratch_path(spark, "reports")
+    checked = cleaning.known_measures(cleaning.with_reason(read_table(spark, root, "ais_reports")))
+    out = checked.withColumns({"clean": F.col("reason").isNull(), "day": F.to_date("t")})
+    # Few files for each day, and no task with a whole large day.
+    out.hint("rebalance", "clean", "day").write.partitionBy("clean", "day").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select("report_id", "reason", "speed", "course")
 
 
 def raw_message_counts(spark: SparkSession, root: str) -> DataFrame:

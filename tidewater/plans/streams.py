@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewater.operators import outliers, speed
+from tidewater.operators.cleaning import on_earth
 from tidewater.schema import AIS_DASH_TIME_FORMAT, PORT_BOX, WATCH_BOX, StBox
 from tidewater.session import use_utc
 from tidewater.sources import bus
@@ -131,6 +132,31 @@ def port_events_job(spark: SparkSession, source: str, out: str, box: StBox = POR
                        "port_events", log, processing_time)]
 
 
+def live_positions_job(spark: SparkSession, source: str, out: str, log: ProgressLog | None = None,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Bus records to the snapshot table ``out/positions``: each vessel's report with the largest time, ties by ``msg_id``.
+
+    Late and repeated records never replace a newer position; rejected ones go to ``out/quarantine``.
+    """
+    use_utc(spark)
+    decoded = bus.decode_report_json(bus.report_records(message_stream(spark, source)))
+    columns = ["mmsi", "msg_id", "t", "lon", "lat", "speed", "course"]
+    empty = spark.createDataFrame([], "mmsi INT, msg_id LONG, t TIMESTAMP, lon DOUBLE, lat DOUBLE, speed DOUBLE, course DOUBLE")
+    table = SnapshotTable.create(spark, "positions", empty, path=f"{out}/positions", keep=2)
+    quarantine = batch_table_writer(f"{out}/quarantine", ["msg_id", "value"])
+
+    def merge(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        quarantine(df.filter(~F.col("ok")), batch_id)
+        new = df.filter(F.col("ok") & on_earth()).select(columns)
+        table.merge(lambda known: latest_per_key(known.unionByName(new).withColumn("order", F.struct("t", "msg_id")), "mmsi", "order")
+                    .select(columns), version=batch_id + 1)
+        df.unpersist()
+
+    return run_stream(decoded.writeStream.foreachBatch(merge), f"{out}/_checkpoints/positions", "live_positions", log,
+                      processing_time)
+
+
 def heatmap_fixed_job(spark: SparkSession, source: str, grid: DataFrame, out: str,
                       log: ProgressLog | None = None, processing_time: str | None = None) -> list[StreamingQuery]:
     """Bus records to a running count per grid cell, kept in the snapshot table ``out/cells``.
