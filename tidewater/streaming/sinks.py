@@ -111,31 +111,71 @@ def read_batch_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
-def jdbc_writer(url: str, table: str, properties: dict[str, str] | None = None,
-                batch_size: int = 1000, retries: int = 5) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function inserting each batch into a JDBC table.
+def upsert_statements(table: str, staging: str, columns: list[str], keys: list[str], newest: str | None = None) -> list[str]:
+    """SQL that moves all rows of ``staging`` into ``table``, where they replace rows with the same keys.
 
-    Rows go in batches of ``batch_size`` with up to ``retries`` attempts per
-    micro-batch.  Rows carry their window start, so a table keyed by
-    (mmsi, window_start) turns a replayed batch into key conflicts rather than
-    duplicates.  Needs the database's JDBC driver on the classpath.
+    With ``newest``, a row is only replaced by one whose ``newest`` is at least as large.
     """
-    props = dict(properties or {})
-    props.setdefault("batchsize", str(batch_size))
+    same = " AND ".join(f"{staging}.{k} = {table}.{k}" for k in keys)
+    replaced = f"{same} AND {staging}.{newest} >= {table}.{newest}" if newest else same
+    names = ", ".join(columns)
+    return [f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {replaced})",
+            f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same})"]
+
+
+def upsert_writer(stage: Callable[[DataFrame], None], merge: Callable[[list[str]], None], keys: list[str],
+                  newest: str | None = None, retries: int = 5) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that stages a batch with ``stage`` and then calls ``merge`` with its columns.
 
+    ``stage`` replaces what an earlier attempt left, and ``merge`` is one transaction, so failed, retried and
+    replayed batches leave the table as one successful write does.  A batch's rows need distinct keys; with
+    ``newest``, the row with the largest value is taken for each key.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
+        if newest:
+            rest = [c for c in df.columns if c not in keys]
+            df = (df.groupBy(*keys).agg(F.max_by(F.struct(*rest), newest).alias("_r"))
+                  .select(*keys, *(F.col(f"_r.{c}").alias(c) for c in rest)))
         for attempt in range(1, retries + 1):
             try:
-                df.write.jdbc(url, table, mode="append", properties=props)
+                stage(df)
+                merge(df.columns)
                 return
             except Exception:
                 if attempt == retries:
                     raise
-                log.warning("JDBC write of batch %d failed (attempt %d), retrying", batch_id, attempt)
+                log.warning("write of batch %d failed (attempt %d), retrying", batch_id, attempt)
                 time.sleep(0.2 * attempt)
     return write
 
 
+def jdbc_writer(url: str, table: str, keys: list[str], newest: str | None = None, properties: dict[str, str] | None = None,
+                batch_size: int = 1000, retries: int = 5) -> Callable[[DataFrame, int], None]:
+    """:func:`upsert_writer` for a table of a relational database, with ``<table>_staging`` beside it.
+
+    Executors write the staging table in batches of ``batch_size`` rows.  Needs the database's JDBC driver on
+    the classpath; one stream at a time may write to a table.
+    """
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    staging = f"{table}_staging"
+
+    def merge(columns: list[str]) -> None:
+        jvm = SparkSession.active().sparkContext._jvm
+        login = jvm.java.util.Properties()
+        for k, v in props.items():
+            login.setProperty(k, v)
+        connection = jvm.java.sql.DriverManager.getConnection(url, login)
+        try:
+            connection.setAutoCommit(False)
+            for sql in upsert_statements(table, staging, columns, keys, newest):
+                connection.createStatement().executeUpdate(sql)
+            connection.commit()
+        finally:
+            connection.close()
+
+    return upsert_writer(lambda df: df.write.jdbc(url, staging, mode="overwrite", properties=props), merge, keys, newest, retries)
+
+
 def write_console(df: DataFrame, output_mode: str = "append", **options) -> DataStreamWriter:
     """Print each micro-batch to the driver log (a debugging sink)."""
     w = df.writeStream.format("console").outputMode(output_mode)
@@ -153,14 +193,14 @@ def write_avg_speed(avg: DataFrame, url: str, table: str, properties: dict[str,
     (``tidewater.plans.streams.run_stream``).
     """
     return (avg.writeStream.outputMode("append")
-            .foreachBatch(jdbc_writer(url, table, properties, batch_size=1000, retries=5))
+            .foreachBatch(jdbc_writer(url, table, ["mmsi", "window_start"], properties=properties))
             .trigger(processingTime=processing_time))
 
 
 def write_area_count(counts: DataFrame, url: str, table: str,
                      properties: dict[str, str] | None = None) -> DataStreamWriter:
     """Box counts ``area, count, window_start, window_end`` into a relational table."""
-    return counts.writeStream.outputMode("append").foreachBatch(jdbc_writer(url, table, properties))
+    return counts.writeStream.outputMode("append").foreachBatch(jdbc_writer(url, table, ["area", "window_start"], properties=properties))
 
 
 def write_heatmap(cells: DataFrame, path: str) -> DataStreamWriter:
