@@ -24,6 +24,11 @@ def test_no_all_pairs_join(spark, small_dir, name):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("job", [batch.speed_outliers, batch.path_outliers])
+def test_reports_are_not_shuffled_for_small_statistics(spark, small_dir, job):
+    assert "Exchange hashpartitioning" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_box_bounds_reach_the_scan(spark, small_dir):
     df = batch.trajectory_at_box(spark, small_dir)
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")

@@ -62,7 +62,8 @@ def match_boxes(points: DataFrame, boxes: DataFrame, box_cols: list[str],
     """
     bounds = ["lon_min", "lat_min", "lon_max", "lat_max"] + (["t_from", "t_to"] if t else [])
     b = box_cells(boxes.select(*dict.fromkeys([*box_cols, *bounds])), size)
-    if fits_broadcast(boxes, broadcast_limit):
+    # A large box lies in many cells, so the cells are counted.
+    if fits_broadcast(b, broadcast_limit):
         b = F.broadcast(b)
     p = (points.filter(~F.isnan(lon) & ~F.isnan(lat))
          .withColumn("_gx", _cell(F.col(lon), size))

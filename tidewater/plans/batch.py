@@ -505,19 +505,22 @@ def speed_history_stats(spark: SparkSession, root: str) -> DataFrame:
     return outliers.speed_history_stats(read_table(spark, root, "ais_history"))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows from a new table, whose known size lets Spark broadcast it rather than shuffle the reports."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     """``report_id, mmsi, speed, z`` of reports over three sd from the vessel's history mean."""
-    stats = outliers.speed_history_stats(read_table(spark, root, "ais_history"))
+    stats = _stored(outliers.speed_history_stats(read_table(spark, root, "ais_history")), "speed_history_stats")
     return outliers.speed_outliers(_reports(spark, root), stats)
 
 
 def speed_outlier_job(spark: SparkSession, root: str) -> DataFrame:
-    """As :func:`speed_outliers`, with the history statistics computed once and stored."""
-    from tidewater.streaming.sinks import SnapshotTable
-
-    stats = outliers.speed_history_stats(read_table(spark, root, "ais_history"))
-    table = SnapshotTable.create(spark, "speed_history_stats", stats)
-    return outliers.speed_outliers(_reports(spark, root), table.read())
+    """As :func:`speed_outliers`."""
+    return speed_outliers(spark, root)
 
 
 def common_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -528,11 +531,11 @@ def common_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def path_outliers(spark: SparkSession, root: str, k: int = RARE_CELL_VISITS) -> DataFrame:
     """``report_id, x, y, visits`` of reports in cells visited fewer than ``k`` times."""
-    visits = outliers.common_cells(read_table(spark, root, "ais_history"))
+    visits = _stored(outliers.common_cells(read_table(spark, root, "ais_history")), "common_cells")
     return outliers.path_outliers(_reports(spark, root), visits, k).select("report_id", "x", "y", "visits")
 
 
 def path_outlier_job(spark: SparkSession, root: str, k: int = RARE_CELL_VISITS) -> DataFrame:
     """``report_id, mmsi, x, y, visits`` of reports in rarely visited cells."""
-    visits = outliers.common_cells(read_table(spark, root, "ais_history"))
+    visits = _stored(outliers.common_cells(read_table(spark, root, "ais_history")), "common_cells")
     return outliers.path_outliers(_reports(spark, root), visits, k)
