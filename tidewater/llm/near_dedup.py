@@ -192,7 +192,8 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs ``u, v`` of document ids whose full sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    # Stored, so that Spark knows their size before it chooses the join: few ids are broadcast, and the texts stay where they are.
+    ids = stored(pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct(), "paired")
     sets = docs.select("id", "text").join(ids, "id").mapInArrow(_shingles, "id long, shingles array<long>")
     both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
             .join(sets.select(F.col("id").alias("v"), F.col("shingles").alias("b")), "v"))
