@@ -48,6 +48,13 @@ def test_counts_cover_the_whole_corpus(documents):
     assert sorted(pl.word_counts(documents([(1, "ebb Flood  flood")])))[-2:] == [1, 2]
 
 
+def test_every_document_trains_the_network(documents):
+    for i in range(4):
+        docs = documents([(i, " ".join(patterned(300, i)))], partitions=1)
+        vocabulary, net = pl.learn_language(docs)
+        assert not np.array_equal(net.values(), pl.Network.fresh(pl.word_counts(docs), vocabulary).values())
+
+
 def test_odd_texts(documents, odd_texts, model):
     one, many = (scores(documents, odd_texts, model, n) for n in (1, 5))
     assert len(one) == len(odd_texts)

@@ -5,9 +5,9 @@ into classes: frequent slots have their own, rare ones share.  A network looks a
 side of a masked word and predicts its class; the word's share of its class does the rest.  The sum of
 these log-probabilities over a document is its pseudo-log-likelihood.
 
-Every partition trains the network on its part of a fixed share of all documents, and Spark averages
-the parameters, in a few rounds.  So what is learned grows with the corpus, and only counts of the
-slots and the averaged parameters, both of fixed size, come to the driver.
+The network learns from every document once.  The documents are dealt into parts by their ids; in each
+round every partition trains the network on its share of one part, and Spark averages the parameters.
+Only counts of the slots and the averaged parameters, both of fixed size, come to the driver.
 
 Null and empty texts have no words: sum 0 and no mean.  Repeated rows get equal scores.  With an
 empty corpus all classes are equally likely.
@@ -31,9 +31,8 @@ SLOTS = 1 << 16
 CLASSES, OWN_CLASS = 128, 96
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 16
-#: Each round trains on one document in so many, another part each round.
-SHARE = 32
-ROUNDS = 3
+#: Rounds of training, each on another part of the documents; together they cover all.
+PARTS = 8
 _BATCH = 256
 
 
@@ -151,8 +150,8 @@ def learn_language(docs: DataFrame, rate: float = 1.0) -> tuple[Vocabulary, Netw
     counts = word_counts(docs)
     vocabulary = Vocabulary.of(counts)
     net = Network.fresh(counts, vocabulary)
-    part = F.pmod(F.xxhash64(identity()), F.lit(SHARE))
-    for n in range(ROUNDS):
+    part = F.pmod(F.xxhash64(identity()), F.lit(PARTS))
+    for n in range(PARTS):
         rows = (docs.filter(part == n).select("text")
                 .mapInArrow(_trained(net.values(), vocabulary, rate / (n + 1)), "place int, value double, weight long")
                 .groupBy("place").agg((F.sum("value") / F.sum("weight")).alias("value")).orderBy("place").toArrow())
