@@ -15,7 +15,6 @@ from tidewater.llm.token_files import _Encoder, default_tokenizer, read_token_fi
 
 def expected(rows, end_id=0):
     t = Tokenizer.from_file(default_tokenizer())
-    t.encode_special_tokens = True
     start, out = 0, []
     for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
         ids = np.array([*t.encode(text or "", add_special_tokens=False).ids, end_id], "<u4")
@@ -55,6 +54,14 @@ def test_failed_task_leaves_no_shard(spark, documents, tmp_path):
     assert not list((tmp_path / "f").glob("*.ids"))
 
 
+def test_added_tokens_in_texts_keep_their_ids(spark, documents, tmp_path):
+    # Made-up texts; the last two hold the token only if they are joined.
+    rows = list(enumerate(["end.<|endoftext|>next", "<|endoftext|><|endoftext|>", "a  <|endoftext|>\n b", "<|endof", "text|>"]))
+    write_token_files(documents(rows, partitions=1), f"{tmp_path}/a", default_tokenizer(), order=["doc_id"])
+    got = sorted(tuple(r) for r in read_token_files(spark, f"{tmp_path}/a").collect())
+    assert got == expected(rows) and got[0][2] == 5
+
+
 def test_pieces_join_to_the_ids_of_the_whole_text():
     marks = ["a", "b ", " ", "  ", "\n", "\t", "'s", "é", "12", ".", "!", "\x1c", "\x85", "\xa0", "漢", "<|endoftext|>", "\u3000", "the ", "²", "½3",
              "x'", "'", "\u0301", "|", "Ⅷ", "٣", "»", "\u2009", "…", "\r\n", "B"]
@@ -63,5 +70,5 @@ def test_pieces_join_to_the_ids_of_the_whole_text():
     encode = _Encoder(default_tokenizer(), 0)
     ids, sizes = encode(pa.array(texts))
     again, _ = encode(pa.array(texts))
-    whole = [[*e.ids, 0] for e in encode.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    whole = [[*e.ids, 0] for e in Tokenizer.from_file(default_tokenizer()).encode_batch(texts, add_special_tokens=False)]
     assert sizes.tolist() == [len(w) for w in whole] and ids.tolist() == again.tolist() == sum(whole, [])

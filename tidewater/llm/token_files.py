@@ -13,6 +13,7 @@ rows that repeat a document are each written; an empty table gives an empty inde
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -38,12 +39,13 @@ _LETTER = ((_B := np.arange(256)) >= 65) & (_B <= 90) | (_B >= 97) & (_B <= 122)
 _MAYBE_SPACE = np.isin(_B, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _cuts(data: np.ndarray, offsets: np.ndarray, added: re.Pattern[bytes] | None) -> np.ndarray:
     """Where texts may be cut without changing their byte-level tokens, document starts included.
 
     The tokenizer splits text into words with the space before them, marks and white space before it
     looks for tokens.  So a text may be cut before white space, between a letter and another ASCII
-    character, and after a line feed that stands alone between characters.
+    character, and after a line feed that stands alone between characters.  Before all that it takes
+    out the ``added`` tokens, so each of them is a piece of its own.
     """
     space, letter, ascii_ = SPACES[data], _LETTER[data], data < 0x80
     cut = np.zeros(len(data), bool)
@@ -51,6 +53,12 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut[2:] |= ascii_[:-2] & ~space[:-2] & (data[1:-1] == 10) & ~space[2:] & ~_MAYBE_SPACE[data[2:]]
     after = np.flatnonzero(cut[1:] & ~ascii_[:-1]) + 1
     cut[after[_MAYBE_SPACE[data[np.maximum(after - 2, 0)]] | _MAYBE_SPACE[data[np.maximum(after - 3, 0)]]]] = False
+    if added:
+        whole = data.tobytes()
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            for found in added.finditer(whole, a, b):
+                cut[found.start() : found.end()] = False
+                cut[[found.start(), *([found.end()] if found.end() < len(data) else [])]] = True
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(cut)
 
@@ -62,7 +70,8 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
         self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         self.end_id = end_id
         self.forget()
@@ -87,7 +96,7 @@ class _Encoder:
         data, offsets = text_bytes(texts)
         if not len(data):
             return np.full(len(texts), self.end_id, self.kind), np.ones(len(texts), np.int64)
-        starts = _cuts(data, offsets)
+        starts = _cuts(data, offsets, self.added)
         ends = np.append(starts[1:], len(data))
         hashes, sample, piece = np.unique(Words(data, starts, ends, offsets).hashes(), return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED_PIECES:
@@ -147,6 +156,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Encode ``doc_id, text`` into shards under ``folder`` and return their index.
 
     ``tokenizer_file`` holds a byte-level vocabulary that splits words with the space before them.
+    Where a text holds one of its added tokens, that gets its own id; added tokens that take in the
+    white space around them, or match whole words only, are not supported.
     ``order`` sorts all documents by these columns; without it they keep their present order.
     ``folder`` must be reachable by every executor.  The index has ``shard, n_docs, n_tokens``,
     ``width`` (bytes of an id) and ``base``, the number of ids in all shards before it.
