@@ -53,6 +53,12 @@ def test_part_of_a_long_item(documents, words, items):
     assert set(got) == {(1, 3)} and 0 < got[1, 3].coverage < 1
 
 
+def test_quotes_are_found_wherever_they_begin(documents, words):
+    text = words(150)[:394].strip()
+    docs = [(at, f"{words(30)} {text[at : at + 127]} {words(30)}") for at in range(len(text) - 126)]
+    assert set(found(documents, docs, [(1, text)])) == {(at, 1) for at, _ in docs}
+
+
 def test_odd_rows(documents, items, odd_texts):
     odd_items = [(7, None), (8, ""), (9, "too short"), (None, "one item that lacks its number"), (6, "twice the same"), (6, "twice the same")]
     docs = [*odd_texts, (500, "one item that lacks its number"), (501, "Twice the same"), (501, "Twice the same"), (None, "twice, the same!")]

@@ -1,11 +1,14 @@
 """Finding benchmark passages in documents, also when a few characters of them were changed.
 
 Texts are compared without case (A-Z) and punctuation.  Benchmark items are cut into overlapping
-segments of 128 characters.  A segment of m characters that stands in a document with k edits shares
+segments of 128 characters, one every 16.  A segment of m characters that stands in a document with k edits shares
 at least m - q + 1 - k * q of its q-grams with it, all on diagonals less than k apart.  So shared
 12-grams are counted in overlapping bands of diagonals, only bands that reach this number are kept,
 and a banded alignment then gives the true number of edits.  One edit in 16 characters is allowed.
 
+A verbatim quote of 127 characters from a longer item is always found, wherever it begins: some
+segment lacks at most 8 of its characters there, which count as edits.  Shorter quotes may be missed.
+
 Null text has no passages.  Items with fewer than 12 letters and digits are too short to tell a leak
 and match nothing.  Repeated rows of a document are reported once, repeated items each by their id.
 """
@@ -26,6 +29,8 @@ from tidewater.sources.tables import read_table
 
 GRAM = 12
 SEGMENT = 128
+#: Characters from the start of one segment to the next.
+SEGMENT_STEP = 16
 CHARS_PER_EDIT = 16
 #: Diagonals from one band to the next; a band is twice as wide, so any match lies whole in one.
 STEP = SEGMENT // CHARS_PER_EDIT + 1
@@ -55,7 +60,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, parts, of, texts = [], [], [], []
         for item, a, b in zip(batch["item_id"].to_pylist(), offsets[:-1], offsets[1:]):
             text = plain[a:b].tobytes().strip()
-            starts = [*range(0, max(1, len(text) - SEGMENT), SEGMENT // 2), max(0, len(text) - SEGMENT)] if len(text) > SEGMENT else [0]
+            starts = [*range(0, max(1, len(text) - SEGMENT), SEGMENT_STEP), max(0, len(text) - SEGMENT)] if len(text) > SEGMENT else [0]
             for n, start in enumerate(starts if len(text) >= GRAM else ()):
                 ids.append(item)
                 parts.append(n)
