@@ -24,7 +24,7 @@ is its smallest document id; a document without an id counts as a negative numbe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.documents import identified, identity, stored
-from tidewater.llm.words import blocks, mix, split_words, windows
+from tidewater.llm.words import blocks, mix, shingle_sets
 from tidewater.operators.density import connected_components
 from tidewater.sources.tables import read_table
 
@@ -50,21 +50,9 @@ _COMPARED_ROWS, _COMPARED_PAIRS = 64, 1 << 16
 _MULTIPLIERS = mix(np.arange(1, _PARTS + 1)) | np.uint64(1)
 
 
-def _sets(texts: pa.Array) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text."""
-    words = split_words(texts, lower=True)
-    hashes = words.hashes()
-    runs = windows(hashes, SHINGLE_WORDS)
-    out = []
-    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        n = b - a
-        out.append(np.unique(runs[a : b - SHINGLE_WORDS + 1] if n >= SHINGLE_WORDS else windows(hashes[a:b], n) if n else hashes[:0]))
-    return out
-
-
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
-        sets = _sets(batch["text"])
+        sets = shingle_sets(batch["text"], SHINGLE_WORDS)
         sizes = np.array([len(s) for s in sets])
         full = np.flatnonzero(sizes)
         signature, sums = np.zeros((len(sets), CHUNKS), np.uint64), np.zeros((2, len(sets)), np.uint64)
@@ -182,26 +170,29 @@ def _across_groups(entries: DataFrame) -> DataFrame:
             .mapInArrow(_compare_buckets, "u long, v long").distinct())
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
-        sets = _sets(batch["text"])
-        offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-        flat = np.concatenate(sets).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], names=["id", "shingles"])
+def _shingles(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            sets = shingle_sets(batch["text"], length)
+            offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            flat = np.concatenate(sets).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], names=["id", "shingles"])
+
+    return emit
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs ``u, v`` of document ids whose full sets are similar enough."""
+def confirmed(docs: DataFrame, pairs: DataFrame, length: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
+    """Those of the pairs ``u, v`` of document ids whose full sets of ``length``-word shingles are at least ``percent`` % similar."""
     # Stored, so that Spark knows their size before it chooses the join: few ids are broadcast, and the texts stay where they are.
     ids = stored(pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct(), "paired")
-    sets = docs.select("id", "text").join(ids, "id").mapInArrow(_shingles, "id long, shingles array<long>")
+    sets = docs.select("id", "text").join(ids, "id").mapInArrow(_shingles(length), "id long, shingles array<long>")
     both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a")), "u")
             .join(sets.select(F.col("id").alias("v"), F.col("shingles").alias("b")), "v"))
     common = F.size(F.array_intersect("a", "b"))
-    return both.filter(100 * common >= MIN_SIMILARITY_PERCENT * (F.size("a") + F.size("b") - common)).select("u", "v").distinct()
+    return both.filter(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("u", "v").distinct()
 
 
-def _labels(ids: DataFrame, links: DataFrame) -> DataFrame:
+def group_labels(ids: DataFrame, links: DataFrame) -> DataFrame:
     """``id, label`` of all ids: the smallest id that links lead to."""
     groups = connected_components(links).withColumnRenamed("node", "id")
     return ids.join(groups, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
@@ -225,7 +216,7 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     links = stored(confirmed(docs, stars), "links")
 
     # Buckets whose members aren't all in one group yet: compare across the groups.
-    labelled = buckets.join(_labels(buckets.select("id").distinct(), links), "id").select("key", "id", "label")
+    labelled = buckets.join(group_labels(buckets.select("id").distinct(), links), "id").select("key", "id", "label")
     mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("key")
     rest = labelled.join(mixed, "key").join(classes, "id")
     across = _across_groups(rest).join(stars, ["u", "v"], "left_anti")
@@ -240,7 +231,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                      .agg(F.min("id").alias("id"), F.any_value("signature").alias("signature"), F.any_value("parity").alias("parity"),
                           F.max("n_shingles").alias("n_shingles")), "classes")
     links = stored(class_links(docs, classes), "links")
-    labels = classes.join(_labels(classes.select("id"), links), "id").select("h1", "h2", "label")
+    labels = classes.join(group_labels(classes.select("id"), links), "id").select("h1", "h2", "label")
     component = F.coalesce("label", "id")
     return (found.join(labels, ["h1", "h2"], "left")
             .select("id", "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")))
@@ -248,9 +239,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents, with all their columns, that near-duplicate groups keep; repeated rows go too."""
-    kept = near_duplicates(docs).filter("kept").select("id")
-    return (docs.select(identity().alias("id"), F.struct("*").alias("row")).join(kept, "id", "left_semi")
-            .dropDuplicates(["id"]).select(*(F.col("row")[c].alias(c) for c in docs.columns)))
+    found = stored(near_duplicates(docs).select("id", "kept"), "groups")
+    # Both are stored, so that Spark knows their size before it chooses the joins: if few documents go, all others stay where they are.
+    gone = stored(found.filter("not kept").select("id"), "gone")
+    repeated = stored(found.filter("kept").groupBy("id").count().filter("count > 1").select("id"), "repeated")
+    rows = docs.select(identity().alias("id"), F.struct("*").alias("row")).join(gone, "id", "left_anti")
+    single = rows.join(repeated, "id", "left_anti").union(rows.join(repeated, "id", "left_semi").dropDuplicates(["id"]))
+    return single.select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def corpus_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -132,6 +132,18 @@ def split_words(column: pa.Array, letters: np.ndarray = NON_SPACE, lower: bool =
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
+def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's runs of ``length`` words, lower-cased; of all its words, if it has fewer."""
+    words = split_words(texts, lower=True)
+    hashes = words.hashes()
+    runs = windows(hashes, length)
+    out = []
+    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+        n = b - a
+        out.append(np.unique(runs[a : b - length + 1] if n >= length else windows(hashes[a:b], n) if n else hashes[:0]))
+    return out
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``BLOCK_BYTES`` of text, which bounds the memory of what follows."""
     for batch in batches:
