@@ -32,9 +32,10 @@ def test_stages_on_the_small_tables(spark, mid_dir):
 
 
 def test_odd_rows_pass_every_stage(spark, documents, mid_dir, odd_texts):
-    docs = documents([*odd_texts, (None, "no id"), (1, ""), (1, "")]).withColumn("id", F.lit("x")).withColumn("row", F.lit(None).cast("string"))
+    docs = documents([*odd_texts, (None, "no id"), (1, ""), (1, "")]).withColumn("id", F.lit("x")).withColumn("row", F.lit(None).cast("string")).withColumn("copy", F.lit("of a letter"))
     for rows in (docs, docs.limit(0)):
         for _, stage in pipeline.STAGES[:-1]:
             after = stage(spark, rows, mid_dir)
-            assert after.columns == docs.columns and (after.count() > 0) == (rows is docs)
+            assert after.dtypes == docs.dtypes and (after.count() > 0) == (rows is docs)
+            assert not after.filter("copy <> 'of a letter'").count()
         assert pipeline.write_tokens(spark, rows, mid_dir).count() == rows.count()

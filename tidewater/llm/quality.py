@@ -29,8 +29,6 @@ SYMBOLS = 513
 _DIMENSIONS = 16
 #: Most labelled documents to learn from; if there are more, those whose ids have the smallest hashes.
 SAMPLE = 4000
-#: A sampled text that is longer than this many pieces of 256 characters gives so many, evenly spaced over all of it.
-SAMPLE_PIECES = 16
 THRESHOLD = 0.3
 
 
@@ -150,16 +148,12 @@ def train(texts: pa.Array, good: np.ndarray, epochs: int = 6, rate: float = 0.04
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> pa.Table:
-    """``text, quality`` of at most ``size`` labelled documents, long texts as pieces from all over them."""
+    """``text, quality`` of at most ``size`` labelled documents, with their whole texts."""
     chosen = (labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("id"))
               .agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("id"), "id").limit(size))
-    piece, length = 2 * HALF, F.length("text")
-    spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)),
-                                      lambda n: F.substring("text", (n * length / SAMPLE_PIECES).cast("int") + 1, F.lit(piece))), "")
     return (docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
             .join(F.broadcast(chosen), "id")  # at most `size` ids
-            .select("id", F.when(length > SAMPLE_PIECES * piece, spread).otherwise(F.col("text")).alias("text"), "quality")
-            .dropDuplicates(["id"]).orderBy("id").toArrow())
+            .select("id", "text", "quality").dropDuplicates(["id"]).orderBy("id").toArrow())
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> Network:

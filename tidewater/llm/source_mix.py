@@ -73,10 +73,11 @@ def _repeats(seed: int, *identity: str) -> Column:
     return F.aggregate(F.transform(F.sequence(F.lit(1), F.col("steps")), draw), F.lit(0), lambda a, b: a + b)
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.7, seed: int = 17) -> DataFrame:
-    """The documents, each repeated to meet the weights, in random order; columns as in ``docs`` and ``copy`` from 1.
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.7, seed: int = 17,
+                copy: str | None = "copy") -> DataFrame:
+    """The documents, each repeated to meet the weights, in random order, with the number of the copy from 1.
 
-    A column of ``docs`` that is itself called ``copy`` gives way to the new one.
+    ``copy`` names the column with that number, which replaces one of ``docs`` so called; None leaves it out.
     """
     tables = poisson_tables(source_rates(docs, weights, exponent))
     # The input's columns travel in one struct, so that their names can't clash with those used here.
@@ -90,8 +91,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, expone
         match &= F.col("salt") == F.col("mix_salt")
     drawn = (rows.join(tables, match).select("row", "id", _repeats(seed, "id").alias("repeats")).filter("repeats > 0")
              .select("row", "id", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy")))
-    own = [F.col("row")[c].alias(c) for c in docs.columns if c != "copy"]
-    return drawn.orderBy(F.xxhash64(F.lit(seed + 1), "id", "copy")).select(*own, "copy")
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c != copy]
+    return drawn.orderBy(F.xxhash64(F.lit(seed + 1), "id", "copy")).select(*own, *([F.col("copy").alias(copy)] if copy else []))
 
 
 def corpus_source_mix(spark: SparkSession, root: str) -> DataFrame:
