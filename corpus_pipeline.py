@@ -39,7 +39,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat documents so that small sources gain weight, in random order."""
-    return mix_sources(docs).select(docs.columns)
+    return mix_sources(docs, copy=None)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
