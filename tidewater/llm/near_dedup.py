@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.documents import identified, identity, stored
-from tidewater.llm.words import blocks, mix, shingle_sets
+from tidewater.llm.words import SMALL_BLOCK_BYTES, blocks, mix, shingle_sets
 from tidewater.operators.density import connected_components
 from tidewater.sources.tables import read_table
 
@@ -51,7 +51,7 @@ _MULTIPLIERS = mix(np.arange(1, _PARTS + 1)) | np.uint64(1)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
+    for batch in blocks(batches, size=SMALL_BLOCK_BYTES):
         sets = shingle_sets(batch["text"], SHINGLE_WORDS)
         sizes = np.array([len(s) for s in sets])
         full = np.flatnonzero(sizes)
@@ -172,7 +172,7 @@ def _across_groups(entries: DataFrame) -> DataFrame:
 
 def _shingles(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=SMALL_BLOCK_BYTES):
             sets = shingle_sets(batch["text"], length)
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             flat = np.concatenate(sets).view(np.int64)

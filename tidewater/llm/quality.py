@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import blocks, split_words, text_bytes
+from tidewater.llm.words import SMALL_BLOCK_BYTES, blocks, split_words, text_bytes
 from tidewater.sources.tables import read_table
 
 WIDTH, FILTERS, HALF = 6, 8, 128
@@ -164,7 +164,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> Network:
 
 def _scores(net: Network) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=SMALL_BLOCK_BYTES):
             found = net.score(net.pooled(*_symbols(batch["text"]))[0])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.astype(float))], names=["doc_id", "score"])
 
@@ -179,7 +179,7 @@ def score_quality(docs: DataFrame, net: Network) -> DataFrame:
 def good_documents(docs: DataFrame, net: Network, threshold: float = THRESHOLD) -> DataFrame:
     """The documents, with all their columns, whose score is at least ``threshold``."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=SMALL_BLOCK_BYTES):
             yield batch.filter(pa.array(net.score(net.pooled(*_symbols(batch["text"]))[0]) >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Text bytes handled at once; a longer document is one block of its own.
 BLOCK_BYTES = 4 << 20
+#: For work that needs many bytes for each of the text.
+SMALL_BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SLICE_WORDS = 1 << 17
 
@@ -144,8 +146,8 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
     return out
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BLOCK_BYTES`` of text, which bounds the memory of what follows."""
+def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, which bounds the memory of what follows."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -153,6 +155,6 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         start = 0
         while start < batch.num_rows:
             base = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, base + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
