@@ -14,7 +14,8 @@ RECORD = '{"t":"01/03/2011 10:00:00","mmsi":%s,"lon":%s,"lat":55.5,"speed":1,"co
 @pytest.mark.parametrize(("mmsi", "lon", "tail", "ok"), [
     ("219000001", "10", "", True), ('"219000001.0"', '"10.5"', " \n", True), ("219000001", "NaN", "", True), ("219000001", "-1e1", "", True),
     ("219000001", '"10D"', "", False), ("219000001", '"10.5f"', "", False), ('"1D"', "10", "", False), ("219000001", "10", " x", False),
-    ("219000001", '"Infinity"', "", False),
+    ("219000001", '"Infinity"', "", False), ("219000001", "10", " {}", False), ("219000001", "10", ' {"t":"01/03/2011 10:00:00"}', False),
+    ("219000001", "10", " x}", False), ("219000001", "10", ", {}", False), ("219000001", "'10'", "", False), ("219000001", '10,"more":{"lon":[1,{}]}', "", True),
 ])
 def test_report_records(spark, mmsi, lon, tail, ok):
     row = decode_report_json(spark.createDataFrame([(RECORD % (mmsi, lon, tail),)], "value string")).first()
@@ -22,9 +23,10 @@ def test_report_records(spark, mmsi, lon, tail, ok):
 
 
 def test_time_that_is_no_text_gives_no_row(spark, tmp_path):
-    rows = [(1, "aisdata", '{"t":123}'), (2, "aisdata", '{"t": "01/03/2011 10:00:00"}'), (3, "aisdata", '{"t":"later"}')]
+    rows = [(1, "aisdata", '{"t":123}'), (2, "aisdata", '{"t": "01/03/2011 10:00:00"}'), (3, "aisdata", '{"t":"later"}'), (4, "aisdata", '{"t":"01/03/2011 10:00:00"} junk'),
+            (5, "aisdata", '{"t":5,"o":{"t":"x"}}'), (6, "aisdata", '[{"t":"later"}]'), (7, "aisdata", '{"t":"5","lon":NaN}'), (8, "aisdata", None)]
     spark.createDataFrame(rows, "msg_id long, topic string, value string").write.parquet(f"{tmp_path}/ais_messages.parquet")
-    assert {r.msg_id: r.ts is not None for r in batch.parse_ais_time(spark, str(tmp_path)).collect()} == {2: True, 3: False}
+    assert {r.msg_id: r.ts is not None for r in batch.parse_ais_time(spark, str(tmp_path)).collect()} == {2: True, 3: False, 7: False}
 
 
 def test_box_text_with_reference_system():

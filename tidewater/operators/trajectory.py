@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.geo import sequence_text
 from tidewater.functions.time import tumble
 from tidewater.operators.sequence import with_neighbours
-from tidewater.schema import SHORT_WINDOW, StBox
+from tidewater.schema import INSTANT_TIME_FORMAT, SHORT_WINDOW, StBox
 
 
 def _points(reports: DataFrame, duration: str, tie: str) -> DataFrame:
@@ -78,3 +78,26 @@ def report_gaps(reports: DataFrame, min_seconds: int = GAP_SECONDS, tie: str = "
             .select("mmsi", F.col(tie), F.col("t").alias("gap_start"), F.col("next_t").alias("gap_end"),
                     seconds.alias("seconds"))
             .filter(F.col("seconds") > F.lit(min_seconds)))
+
+
+# Numbers and instants as the sequence text has them.
+_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?|NaN"
+_INSTANT = rf"^\s*POINT\(\s*({_NUMBER})\s+({_NUMBER})\s*\)@\s*(\S+ \S+)\s*$"
+
+
+def instants_of_text(texts: DataFrame, text: str = "traj") -> DataFrame:
+    """One row for each instant of the sequence in ``text``, as ``t, lon, lat``, with the other columns of ``texts``.
+
+    The inverse of :func:`trajectory_text`; the prefix ``SRID=4326;`` may stand before the brace.  Text of
+    another form, ``{}`` and null give no rows.  A part that isn't an instant gives one with null values.
+    """
+    body = F.regexp_extract(text, r"(?s)^\s*(?:SRID\s*=\s*4326\s*;)?\s*\{(.*)\}\s*$", 1)
+    parts = texts.filter(F.trim(body) != "").withColumn("_part", F.explode(F.split(body, r",(?=\s*POINT)"))).drop(text)
+    field = [F.regexp_extract("_part", _INSTANT, i) for i in (1, 2, 3)]
+    return parts.select(*(c for c in parts.columns if c != "_part"), F.try_to_timestamp(field[2], F.lit(INSTANT_TIME_FORMAT)).alias("t"),
+                        field[0].try_cast("double").alias("lon"), field[1].try_cast("double").alias("lat"))
+
+
+def read_trajectory_text(texts: DataFrame, box: str, text: str = "traj") -> DataFrame:
+    """:func:`instants_of_text` with ``inside``: whether the instant lies in the closed space-time box that ``box`` writes out."""
+    return instants_of_text(texts, text).withColumn("inside", F.coalesce(StBox.parse(box).contains(), F.lit(False)))

@@ -20,8 +20,9 @@ from tidewater.functions.geo import out_of_port as out_of_port_expr
 from tidewater.functions.geo import st_distance as st_distance_expr
 from tidewater.functions.geo import with_uniform_cell
 from tidewater.functions.time import tumble
-from tidewater.operators import cleaning, counts, density, heatmap, outliers, ports, speed, trajectory
+from tidewater.operators import cleaning, counts, density, heatmap, legs, outliers, ports, speed, trajectory, voyages
 from tidewater.operators.boxes import match_boxes, with_aggregates
+from tidewater.operators.history import HistoryStore
 from tidewater.operators.sequence import with_neighbours
 from tidewater.schema import (
     AIS_TIME_FORMAT,
@@ -36,7 +37,7 @@ from tidewater.schema import (
 )
 from tidewater.session import checkpoint_root, scratch_path, use_utc
 from tidewater.sources import bus
-from tidewater.sources.tables import read_table, valid_reports
+from tidewater.sources.tables import located_reports, read_table, valid_reports
 
 log = logging.getLogger(__name__)
 
@@ -240,9 +241,7 @@ def raw_message_counts(spark: SparkSession, root: str) -> DataFrame:
 def parse_ais_time(spark: SparkSession, root: str) -> DataFrame:
     """``msg_id, txt, ts``: time text of each JSON report and the instant it names."""
     m = bus.report_records(_messages(spark, root))
-    txt = F.from_json("value", "t STRING", {"allowNonNumericNumbers": "true"}).getField("t")
-    is_text = F.col("value").rlike(r'"t"\s*:\s*"')
-    return (m.filter(is_text).select("msg_id", txt.alias("txt")).filter(F.col("txt").isNotNull())
+    return (m.select("msg_id", bus.time_text().alias("txt")).filter(F.col("txt").isNotNull())
             .select("msg_id", "txt", bus.parse_ais_time(F.col("txt")).alias("ts")))
 
 
@@ -428,6 +427,38 @@ def port_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
             .select("port_id", F.col("w.start").alias("day"), "vessels", "points"))
 
 
+# ---------------------------------------------------------------- tracks between reports
+
+def _located(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return located_reports(read_table(spark, root, "ais_reports"))
+
+
+def time_in_areas(spark: SparkSession, root: str) -> DataFrame:
+    """``area_id, mmsi, seconds, length``: time and distance of each vessel inside each watch area, between its reports too."""
+    return legs.time_in_areas(legs.legs(_located(spark, root)), read_table(spark, root, "watch_areas"))
+
+
+def near_miss_job(spark: SparkSession, root: str) -> DataFrame:
+    """``mmsi_a, mmsi_b, d, t``: closest approach of vessels that came within 0.05 degrees of each other at sea."""
+    at_sea = _stored(legs.legs_at_sea(_located(spark, root), read_table(spark, root, "ports")), "legs_at_sea")
+    return legs.near_misses(at_sea)
+
+
+def voyage_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """``origin, destination, voyages, vessels, median_s`` per pair of ports, from the table of single voyages that this writes."""
+    return voyages.voyage_matrix(_stored(voyages.voyages(_located(spark, root), read_table(spark, root, "ports")), "voyages"))
+
+
+def history_update_job(spark: SparkSession, root: str) -> DataFrame:
+    """``mmsi, n, mean, sd`` of speeds in the history store, after it has taken the new reports in."""
+    use_utc(spark)
+    store = HistoryStore(spark, scratch_path(spark, "history"))
+    for table in ("ais_history", "ais_reports"):
+        store.add(table, read_table(spark, root, table))
+    return store.speed_stats()
+
+
 # ---------------------------------------------------------------- density
 
 def _density_inputs(spark: SparkSession, root: str, eps: float, time_scale: float):

@@ -24,11 +24,21 @@ from tidewater.schema import AIS_TIME_FORMAT, LINE_TOPIC, REPORT_FIELDS, REPORT_
 # All six fields are read as text first; numbers and times are converted
 # afterwards so that quoted numbers and bare NaN both survive.
 _RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in REPORT_FIELDS])
-_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
+def _only_object(value: str, fields: T.StructType | str) -> Column:
+    """These fields of a text that is one JSON object and nothing else, else null.
+
+    The parser stops at an object's end; between brackets it reads on, so whatever follows shows.
+    """
+    kind = (fields if isinstance(fields, T.StructType) else T.StructType.fromDDL(fields)).simpleString()
+    found = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), f"array<{kind}>", _JSON_OPTIONS)
+    return F.when((F.size(found) == 1) & F.col(value).rlike(r"^\s*\{"), found[0])
+
+
 def _unquote(c: Column) -> Column:
     # A bare NaN token reaches a string field as the text "NaN" with its quotes.
     return F.regexp_replace(c, r'^"(.*)"$', "$1")
@@ -50,6 +60,12 @@ def parse_ais_time(txt: Column, fmt: str = AIS_TIME_FORMAT) -> Column:
     return F.when(F.date_format(ts, fmt) == txt, ts)
 
 
+def time_text(value: str = "value") -> Column:
+    """The text under ``t`` of a JSON object, null if there is none or it is no text."""
+    t = _only_object(value, "t VARIANT")["t"]
+    return F.when(F.schema_of_variant(t) == "STRING", F.try_variant_get(t, "$", "string"))
+
+
 def decode_report_json(df: DataFrame, value: str = "value",
                        time_format: str = AIS_TIME_FORMAT) -> DataFrame:
     """Add typed ``t, mmsi, lon, lat, speed, course`` and a boolean ``ok``.
@@ -59,10 +75,7 @@ def decode_report_json(df: DataFrame, value: str = "value",
     (NaN allowed) and ``mmsi`` a whole number that fits an INT.  Typed columns
     are null where ``ok`` is false.  All input columns are kept.
     """
-    # The parser stops at the object's end, so text behind it is ruled out first.
-    whole = F.when(F.col(value).rlike(r"(?s)^\s*\{.*\}\s*$"), F.col(value))
-    raw = F.from_json(whole, _RAW_SCHEMA, _JSON_OPTIONS)
-    staged = df.withColumn("_raw", raw)
+    staged = df.withColumn("_raw", _only_object(value, _RAW_SCHEMA))
     t = parse_ais_time(F.col("_raw.t"), time_format)
     mmsi_d = _number(F.col("_raw.mmsi"))
     mmsi_ok = (

@@ -30,6 +30,11 @@ def known_position(df: DataFrame) -> DataFrame:
     return df.filter(~F.isnan("lon") & ~F.isnan("lat"))
 
 
+def located_reports(df: DataFrame) -> DataFrame:
+    """Valid reports with a position on Earth: neither NaN nor a code for "not available"."""
+    return valid_reports(df).filter(F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90))
+
+
 def history_rows(df: DataFrame, *value_cols: str) -> DataFrame:
     """History rows usable for learning: t and mmsi set, the given columns set and not NaN."""
     cond = F.col("t").isNotNull() & F.col("mmsi").isNotNull()
