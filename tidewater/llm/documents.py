@@ -7,7 +7,7 @@ Documents without an id are told apart by their text and sort before all others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import scratch_path
@@ -23,6 +23,13 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(identity().alias("id"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """From now on the session hands at most ``rows`` rows at once to Python workers: with whole texts, that is a few MB."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The same rows from a Parquet table in the shared work folder: computed once, and safe when executors are lost."""
     path = scratch_path(df.sparkSession, name)

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.documents import identified, identity, stored
+from tidewater.llm.documents import identified, identity, small_batches, stored
 from tidewater.llm.words import SMALL_BLOCK_BYTES, blocks, mix, shingle_sets
 from tidewater.operators.density import connected_components
 from tidewater.sources.tables import read_table
@@ -225,6 +225,7 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``id, doc_id, n_shingles, component_id, kept`` of every document; a group keeps the one with its smallest id."""
+    small_batches(docs.sparkSession)
     docs = identified(docs)
     found = stored(signatures(docs), "signatures")
     classes = stored(found.filter("n_shingles > 0").groupBy("h1", "h2")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.documents import small_batches
 from tidewater.llm.words import SMALL_BLOCK_BYTES, blocks, split_words, text_bytes
 from tidewater.sources.tables import read_table
 
@@ -158,6 +159,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> p
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> Network:
     """A network learned from documents (``doc_id, text``) and labels (``doc_id, quality``, 1 for good)."""
+    small_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels).combine_chunks()
     return train(pa.chunked_array(sample["text"]).combine_chunks(), sample["quality"].to_numpy().astype(float))
 
