@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
@@ -142,6 +142,40 @@ def test_voyages(spark, root, tracks):
     assert found == expected
 
 
+def cells_moved(grid, rows):
+    """Moves of one vessel: cells before and after, skipping rows outside the grid."""
+    cells = [c for c in (min((g["cell_id"] for g in grid if g["lon_min"] <= x <= g["lon_max"] and g["lat_min"] <= y <= g["lat_max"]), default=None)
+                         for _, _, x, y in rows) if c is not None]
+    return [(a, b) for a, b in pairwise(cells) if a != b]
+
+
+def ordered_rows(spark, root, table):
+    out = defaultdict(list)
+    for r in located_reports(read_table(spark, root, table)).select("mmsi", "t", "report_id", "lon", "lat").collect():
+        out[r.mmsi].append((r.t, r.report_id, r.lon, r.lat))
+    return {m: sorted(rows) for m, rows in out.items()}
+
+
+def test_unusual_routes(spark, root):
+    ports, grid = boxes(spark, root, "ports"), boxes(spark, root, "grid_cells")
+    counts = Counter(move for rows in ordered_rows(spark, root, "ais_history").values() for move in cells_moved(grid, rows))
+    leaving = Counter()
+    for (a, _), n in counts.items():
+        leaving[a] += n
+    expected = {}
+    for mmsi, rows in ordered_rows(spark, root, "ais_reports").items():
+        last = None
+        for i, (_, _, x, y) in enumerate(rows):
+            if (port := in_port(ports, x, y)) is not None:
+                if last is not None and last[0] < i - 1 and (made := cells_moved(grid, rows[last[0] : i + 1])):
+                    score = statistics.fmean(-math.log((counts[m] + 1) / (leaving[m[0]] + len(grid) - 1)) for m in made)
+                    expected[rows[last[0]][1]] = (mmsi, last[1], port, len(made), score)
+                last = i, port
+    limit = statistics.fmean(e[4] for e in expected.values()) + 3 * statistics.stdev(e[4] for e in expected.values())
+    found = {r.start_id: tuple(r)[1:] for r in batch.unusual_routes_job(spark, root).collect()}
+    assert found == {k: (*v[:4], pytest.approx(v[4]), v[4] > limit) for k, v in expected.items()} and found
+
+
 def test_history_store(spark, root, tmp_path):
     speeds = defaultdict(list)
     for table in ("ais_history", "ais_reports"):

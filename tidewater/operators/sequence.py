@@ -77,3 +77,19 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
             final.append(F.when(F.col("_closes"), F.col("_next_edge")[c])
                          .otherwise(F.col(f"_ln_{c}")).alias(f"next_{c}"))
     return out.select(*df.columns, *final)
+
+
+def with_last(df: DataFrame, keys: Sequence[str], seen: str, cols: Sequence[str], t: str = "t", tie: str = "report_id",
+              bucket_seconds: int = SEQUENCE_BUCKET_SECONDS) -> DataFrame:
+    """Add ``last_<c>``: each of ``cols`` at the latest row of the key, up to the row itself, where the column ``seen`` is true.
+
+    Null before there is one.  Each time bucket passes its last such row on, so a key isn't one task.
+    """
+    keys = list(keys)
+    d = df.withColumn("_b", F.floor(F.unix_seconds(F.col(t)) / F.lit(bucket_seconds)).cast("long"))
+    hit = F.when(F.col(seen), F.struct(F.col(t).alias("_t"), F.col(tie).alias("_tie"), *(F.col(c).alias(f"last_{c}") for c in cols)))
+    so_far = Window.partitionBy(*keys, "_b").orderBy(t, tie).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = d.groupBy(*keys, "_b").agg(F.max(hit).alias("_hit")).select(*keys, "_b", F.last("_hit", ignorenulls=True).over(before).alias("_before"))
+    out = d.withColumn("_own", F.last(hit, ignorenulls=True).over(so_far)).join(buckets, [*keys, "_b"])
+    return out.select(*df.columns, *(F.coalesce(F.col("_own")[f"last_{c}"], F.col("_before")[f"last_{c}"]).alias(f"last_{c}") for c in cols))

@@ -15,7 +15,7 @@ from tidewater.operators.sequence import with_neighbours
 
 
 def voyages(reports: DataFrame, ports: DataFrame, tie: str = "report_id") -> DataFrame:
-    """``mmsi, origin, destination, depart_t, arrive_t`` of every voyage of ``reports`` with known positions.
+    """``mmsi, origin, destination, depart_id, depart_t, arrive_id, arrive_t`` of every voyage of ``reports`` with known positions.
 
     ``depart_t`` is the last report in port before the run at sea and ``arrive_t`` the first one after it.
     Origin and destination may be the same port.
@@ -28,7 +28,7 @@ def voyages(reports: DataFrame, ports: DataFrame, tie: str = "report_id") -> Dat
     # After a departure the vessel's next row here is the arrival, unless its reports end at sea.
     runs = with_neighbours(ends, ["mmsi"], ["port_id", "arrives"], tie=tie, prev=False).filter("departs and next_arrives")
     return runs.select("mmsi", F.col("port_id").alias("origin"), F.col("next_port_id").alias("destination"),
-                       F.col("t").alias("depart_t"), F.col("next_t").alias("arrive_t"))
+                       F.col(tie).alias("depart_id"), F.col("t").alias("depart_t"), F.col(f"next_{tie}").alias("arrive_id"), F.col("next_t").alias("arrive_t"))
 
 
 def voyage_matrix(voyages: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tidewater.functions.geo import out_of_port as out_of_port_expr
 from tidewater.functions.geo import st_distance as st_distance_expr
 from tidewater.functions.geo import with_uniform_cell
 from tidewater.functions.time import tumble
-from tidewater.operators import cleaning, counts, density, heatmap, legs, outliers, ports, speed, trajectory, voyages
+from tidewater.operators import cleaning, counts, density, heatmap, legs, outliers, ports, routes, speed, trajectory, voyages
 from tidewater.operators.boxes import match_boxes, with_aggregates
 from tidewater.operators.history import HistoryStore
 from tidewater.operators.sequence import with_neighbours
@@ -450,6 +450,17 @@ def voyage_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return voyages.voyage_matrix(_stored(voyages.voyages(_located(spark, root), read_table(spark, root, "ports")), "voyages"))
 
 
+def unusual_routes_job(spark: SparkSession, root: str) -> DataFrame:
+    """``start_id, mmsi, origin, destination, moves, score, unusual``: voyages whose moves the history makes unlikely.
+
+    The learned counts of moves are written as a table first.
+    """
+    reports, grid = _located(spark, root), read_table(spark, root, "grid_cells")
+    learned = _stored(routes.move_counts(located_reports(read_table(spark, root, "ais_history")), grid), "moves")
+    sailed = _stored(voyages.voyages(reports, read_table(spark, root, "ports")), "voyages")
+    return routes.with_unusual(_stored(routes.route_scores(reports, sailed, learned, grid), "route_scores"))
+
+
 def history_update_job(spark: SparkSession, root: str) -> DataFrame:
     """``mmsi, n, mean, sd`` of speeds in the history store, after it has taken the new reports in."""
     use_utc(spark)
