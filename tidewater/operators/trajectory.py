@@ -2,7 +2,8 @@
 
 Instants are gathered with ``collect_list`` (partial lists are built map-side
 and merged) and ordered with ``array_sort`` on ``(t, report_id, lon, lat)``
-structs, so ties in time keep arrival order.  The text form is the
+structs, so ties in time keep arrival order.  Long windows are gathered by the hour first, so that no
+task sorts all reports of a shared vessel id.  The text form is the
 temporal-point sequence ``{POINT(lon lat)@time,...}``.
 """
 
@@ -17,9 +18,13 @@ from tidewater.operators.sequence import with_neighbours
 from tidewater.schema import INSTANT_TIME_FORMAT, SHORT_WINDOW, StBox
 
 
-def _points(reports: DataFrame, duration: str, tie: str) -> DataFrame:
-    return (reports.groupBy("mmsi", tumble(duration).alias("w"))
-            .agg(F.array_sort(F.collect_list(F.struct("t", tie, "lon", "lat"))).alias("pts")))
+def _points(reports: DataFrame, duration: str, tie: str, part: str | None = None) -> DataFrame:
+    """``mmsi, w, pts``; with ``part``, a unit of time that divides the window, instants are sorted within each part."""
+    pts = F.array_sort(F.collect_list(F.struct("t", tie, "lon", "lat"))).alias("pts")
+    if part is None:
+        return reports.groupBy("mmsi", tumble(duration).alias("w")).agg(pts)
+    parts = reports.groupBy("mmsi", tumble(duration).alias("w"), F.date_trunc(part, "t").alias("p")).agg(pts)
+    return parts.groupBy("mmsi", "w").agg(F.flatten(F.array_sort(F.collect_list(F.struct("p", "pts")))["pts"]).alias("pts"))
 
 
 def trajectory_points(reports: DataFrame, duration: str = SHORT_WINDOW) -> DataFrame:
@@ -30,18 +35,18 @@ def trajectory_points(reports: DataFrame, duration: str = SHORT_WINDOW) -> DataF
 
 
 def trajectory_text(reports: DataFrame, duration: str = SHORT_WINDOW, tie: str = "report_id",
-                    with_end: bool = False) -> DataFrame:
+                    with_end: bool = False, part: str | None = None) -> DataFrame:
     """``mmsi, window_start, [window_end,] n, traj`` with the sequence text."""
-    p = _points(reports, duration, tie)
+    p = _points(reports, duration, tie, part)
     cols = ["mmsi", F.col("w.start").alias("window_start")]
     if with_end:
         cols.append(F.col("w.end").alias("window_end"))
     return p.select(*cols, F.size("pts").cast("bigint").alias("n"), sequence_text(F.col("pts")).alias("traj"))
 
 
-def trajectory_list(reports: DataFrame, duration: str = "1 day", tie: str = "report_id") -> DataFrame:
+def trajectory_list(reports: DataFrame, duration: str = "1 day", tie: str = "report_id", part: str | None = "hour") -> DataFrame:
     """``mmsi, window_start, n, points ARRAY<STRUCT<t, lon, lat>>`` ordered by (t, tie)."""
-    p = _points(reports, duration, tie)
+    p = _points(reports, duration, tie, part)
     pts = F.transform(F.col("pts"), lambda s: F.struct(s["t"].alias("t"), s["lon"].alias("lon"),
                                                        s["lat"].alias("lat")))
     return p.select("mmsi", F.col("w.start").alias("window_start"),
@@ -49,13 +54,13 @@ def trajectory_list(reports: DataFrame, duration: str = "1 day", tie: str = "rep
 
 
 def trajectory_at_box(reports: DataFrame, box: StBox, duration: str = "1 day",
-                      tie: str = "report_id") -> DataFrame:
+                      tie: str = "report_id", part: str | None = "hour") -> DataFrame:
     """Trajectories restricted to instants inside ``box``; empty ones dropped.
 
     Restricting the instants before grouping equals filtering each sequence
     afterwards, and lets the box test reach the scan.
     """
-    return trajectory_text(reports.filter(box.contains(t=None)), duration, tie)
+    return trajectory_text(reports.filter(box.contains(t=None)), duration, tie, part=part)
 
 
 # Silence between two reports of a vessel that counts as a reporting gap, in seconds.
