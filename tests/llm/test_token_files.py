@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidewater.llm.token_files import _Encoder, default_tokenizer, read_token_files, token_index, write_token_files
+from tidewater.llm.token_files import Encoder, default_tokenizer, read_token_files, token_index, write_token_files
 
 
 def expected(rows, end_id=0):
@@ -67,7 +67,7 @@ def test_pieces_join_to_the_ids_of_the_whole_text():
              "x'", "'", "\u0301", "|", "Ⅷ", "٣", "»", "\u2009", "…", "\r\n", "B"]
     r = random.Random(6)
     texts = ["".join(r.choices(marks, k=r.randint(0, 12))) for _ in range(20_000)]
-    encode = _Encoder(default_tokenizer(), 0)
+    encode = Encoder(default_tokenizer(), 0)
     ids, sizes = encode(pa.array(texts))
     again, _ = encode(pa.array(texts))
     whole = [[*e.ids, 0] for e in Tokenizer.from_file(default_tokenizer()).encode_batch(texts, add_special_tokens=False)]

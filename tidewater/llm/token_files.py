@@ -17,7 +17,6 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -63,8 +62,11 @@ def _cuts(data: np.ndarray, offsets: np.ndarray, added: re.Pattern[bytes] | None
     return np.flatnonzero(cut)
 
 
-class _Encoder:
-    """Token ids of texts, by way of pieces whose ids it remembers under 64-bit hashes."""
+class Encoder:
+    """Token ids of texts, by way of pieces whose ids it remembers under 64-bit hashes.
+
+    Each task makes its own, so a Python worker holds none between tasks.
+    """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
         from tokenizers import Tokenizer
@@ -116,15 +118,9 @@ class _Encoder:
         return np.insert(ids, edges[1:], self.end_id), np.diff(edges) + 1
 
 
-@cache
-def _encoder(tokenizer_file: str, end_id: int) -> _Encoder:
-    """One encoder for all tasks of a Python worker."""
-    return _Encoder(tokenizer_file, end_id)
-
-
 def _shard_writer(folder: str, tokenizer_file: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_file, end_id)
+        encode = Encoder(tokenizer_file, end_id)
         store, root = fs.FileSystem.from_uri(folder)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         offsets, ids = [np.zeros(1, np.int64)], []
