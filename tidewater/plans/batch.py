@@ -20,7 +20,7 @@ from tidewater.functions.geo import out_of_port as out_of_port_expr
 from tidewater.functions.geo import st_distance as st_distance_expr
 from tidewater.functions.geo import with_uniform_cell
 from tidewater.functions.time import tumble
-from tidewater.operators import cleaning, counts, density, heatmap, legs, outliers, ports, routes, speed, trajectory, voyages
+from tidewater.operators import cleaning, counts, density, heatmap, legs, outliers, ports, routes, speed, trajectory, visits, voyages
 from tidewater.operators.boxes import match_boxes, with_aggregates
 from tidewater.operators.history import HistoryStore
 from tidewater.operators.sequence import with_neighbours
@@ -445,6 +445,20 @@ def near_miss_job(spark: SparkSession, root: str) -> DataFrame:
     return legs.near_misses(at_sea)
 
 
+def polygon_visits_job(spark: SparkSession, root: str, areas: DataFrame) -> DataFrame:
+    """``mmsi, area_id, enter_t, leave_t, entered, departed``: visits to ``areas``, polygons given as ``area_id, corners``.
+
+    The parts of tracks inside areas are written as a table first.
+    """
+    tracks = legs.legs(visits.one_per_instant(_located(spark, root)))
+    return visits.polygon_visits(_stored(visits.leg_pieces(tracks, areas), "leg_pieces"))
+
+
+def port_occupancy_job(spark: SparkSession, root: str) -> DataFrame:
+    """``port_id, day, peak, peak_t, vessel_s``: how full each named port was on each day."""
+    return visits.port_occupancy(visits.one_per_instant(_located(spark, root)), read_table(spark, root, "ports"))
+
+
 def voyage_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     """``origin, destination, voyages, vessels, median_s`` per pair of ports, from the table of single voyages that this writes."""
     return voyages.voyage_matrix(_stored(voyages.voyages(_located(spark, root), read_table(spark, root, "ports")), "voyages"))
