@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.documents import identified, stored
-from tidewater.llm.words import ALPHANUMERIC, LOWER, blocks, mix, text_bytes, windows
+from tidewater.llm.words import ALPHANUMERIC, LOWER, SMALL_BLOCK_BYTES, blocks, mix, text_bytes, windows
 from tidewater.sources.tables import read_table
 
 GRAM = 12
@@ -55,7 +55,7 @@ def _plain(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
+    for batch in blocks(batches, size=SMALL_BLOCK_BYTES):
         _, plain, _, offsets = _plain(batch["text"])
         ids, parts, of, texts = [], [], [], []
         for item, a, b in zip(batch["item_id"].to_pylist(), offsets[:-1], offsets[1:]):
@@ -158,7 +158,7 @@ def _matches(rows: list[Row]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Index(segments)
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=SMALL_BLOCK_BYTES):
             found = {k: pa.array(v) for k, v in index.find(batch["text"]).items()}
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c].take(found["doc"]) for c in ("id", "doc_id")), *(c.take(found["segment"]) for c in (items, parts, of)),
@@ -173,7 +173,7 @@ def _clean(rows: list[Row]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Index(segments)
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=SMALL_BLOCK_BYTES):
             clean = np.ones(batch.num_rows, bool)
             clean[index.find(batch["text"])["doc"]] = False
             yield batch.filter(pa.array(clean))

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import SPACES, Words, blocks, text_bytes
+from tidewater.llm.words import SMALL_BLOCK_BYTES, SPACES, Words, blocks, text_bytes
 from tidewater.session import scratch_path
 from tidewater.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def _shard_writer(folder: str, tokenizer_file: str, end_id: int) -> Callable[[It
         offsets, ids = [np.zeros(1, np.int64)], []
         try:
             with store.open_output_stream(f"{root}/{name}.ids") as out:
-                for batch in blocks(batches):
+                for batch in blocks(batches, size=SMALL_BLOCK_BYTES):
                     found, lengths = encode(batch["text"])
                     out.write(found.tobytes())
                     offsets.append(offsets[-1][-1] + np.cumsum(lengths))

@@ -158,3 +158,4 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BL
             stop = max(start + 1, int(np.searchsorted(ends, base + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # a Python worker goes on to other tasks
