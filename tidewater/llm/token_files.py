@@ -71,6 +71,8 @@ class Encoder:
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
         from tokenizers import Tokenizer
 
+        # Each task has a core of its own; threads would only add memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
@@ -83,8 +85,8 @@ class Encoder:
 
     def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         found = []
-        for i in range(0, len(pieces), 10_000):
-            found += [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(pieces[i : i + 10_000], add_special_tokens=False)]
+        for i in range(0, len(pieces), 1_000):
+            found += [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(pieces[i : i + 1_000], add_special_tokens=False)]
         sizes = np.array([len(x) for x in found])
         all_hashes = np.concatenate([self.hashes, hashes])
         order = np.argsort(all_hashes, kind="stable")
