@@ -61,12 +61,24 @@ def test_clusters_match_brute_force(spark, small_dir, eps, min_pts, time_scale):
     pts = density.density_points(valid_reports(read_table(spark, small_dir, "ais_reports")))
     rows = [(r["id"], r["lon"], r["lat"], r["t"].timestamp()) for r in pts.collect()]
     want = _brute_clusters(rows, eps, min_pts, time_scale)
-    pairs = density.neighbours(pts, eps, time_scale)
-    got = {r["id"]: r["cluster"] for r in density.density_clusters(pts, pairs, min_pts).collect()}
+    got = {r["id"]: r["cluster"] for r in density.density_clusters(pts, eps, min_pts, time_scale).collect()}
     assert len(want) > 0 or time_scale == 600.0
     assert got == want
 
 
+@pytest.mark.parametrize("apart", [0.0199, 0.0201, 0.03])
+def test_clusters_of_a_crowded_port_match_brute_force(spark, apart):
+    """Two crowds whose nearest points are about eps apart, with repeated points, a few loose ones and a far one."""
+    rnd = random.Random(3)
+    spots = [(-0.004 * rnd.random(), 0.004 * rnd.random()) for _ in range(300)] + [(0.0, 0.002)] * 5
+    spots += [(apart + 0.004 * rnd.random(), 0.004 * rnd.random()) for _ in range(300)] + [(apart, 0.002)] * 5
+    spots += [(rnd.uniform(-0.05, 0.08), rnd.uniform(-0.04, 0.04)) for _ in range(60)] + [(1.0, 1.0)]
+    rows = [(i, 10 + x, 55 + y, 1_299_000_000.0 + (rnd.randint(0, 3) if len(spots) - 61 <= i else 0)) for i, (x, y) in enumerate(spots)]
+    pts = spark.createDataFrame(rows, "id LONG, lon DOUBLE, lat DOUBLE, s DOUBLE").selectExpr("id", "lon", "lat", "timestamp_seconds(s) AS t")
+    got = {r["id"]: r["cluster"] for r in density.density_clusters(pts, 0.02, 4, 600.0).collect()}
+    assert got == _brute_clusters(rows, 0.02, 4, 600.0)
+
+
 def test_connected_components_long_chain(spark):
     n = 300
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, n)], "u LONG, v LONG")

@@ -145,10 +145,10 @@ def test_density_core_distance_and_clusters(spark):
     for i in (1, 2, 3, 4):
         assert core[i] == pytest.approx(0.141421, abs=1e-6)
     assert core[5] == pytest.approx(0.070711, abs=1e-6)
-    labels = {r["id"]: r["cluster"] for r in density.density_clusters(p, pairs, 4).collect()}
+    labels = {r["id"]: r["cluster"] for r in density.density_clusters(p, 0.5, 4).collect()}
     assert labels == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
     demo = _points(spark, [(1, 1.0, 2.0), (2, 1.1, 2.1)])
-    assert density.density_clusters(demo, density.neighbours(demo, eps=0.5), 4).count() == 0
+    assert density.density_clusters(demo, 0.5, 4).count() == 0
 
 
 def test_speed_outlier_z(spark):

@@ -21,10 +21,17 @@ Plan:
   average instead of 27), joined on the cube, refined by the exact distance
   and then emitted in both directions.
 * core distance: ``row_number`` over each point's neighbours by distance.
-* clusters: connected components of the core-core graph by alternating
-  large-star / small-star rounds (Kiveris et al., 2014), which take a
-  logarithmic number of rounds even on long chains; each round's edge list is
-  checkpointed to the shared checkpoint folder to keep the lineage short.
+* clusters need no list of all pairs.  Points are put into cells so small that
+  all points of a cell are neighbours.  Every point of a cell with more than
+  ``min_pts`` points is a core; only points of emptier cells look for their
+  neighbours one by one.  All cores of a cell share a cluster, so clusters
+  are connected components of cells.  Two cells are linked or not by the
+  bounds of their cores; where the bounds leave it open, ever smaller parts of
+  the two cells are compared, and in the end the points of the smallest parts.
+* connected components: alternating large-star / small-star rounds
+  (Kiveris et al., 2014), which take a logarithmic number of rounds even on
+  long chains; each round's edge list is checkpointed to the shared checkpoint
+  folder to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -41,8 +48,18 @@ from tidewater.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
-# The cube itself and the 13 neighbour cubes of one half-space.
-_HALF_OFFSETS = [(0, 0, 0)] + [o for o in itertools.product((-1, 0, 1), repeat=3) if o > (0, 0, 0)]
+# The cube itself and its 26 neighbours, and those of one half-space.
+_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
+_HALF_OFFSETS = [o for o in _OFFSETS if o >= (0, 0, 0)]
+
+# Sides of a cell as shares of eps, in degrees and in time: its diagonal, 0.34 * sqrt(2) + 0.51, is below eps,
+# and blocks of 3 x 3 x 2 cells are longer than eps on every side.
+_CELL_SIDE, _CELL_TIME = 0.34, 0.51
+_BLOCK = {"x": 3, "y": 3, "k": 2}
+# Parts along each side of a cell where its bounds don't settle whether it touches another.
+_PARTS = (4, 16)
+# Bounds this close to eps leave the decision to the exact distance.
+_SLACK = 1e-9
 
 
 def density_points(reports: DataFrame, key: str = "report_id") -> DataFrame:
@@ -58,12 +75,12 @@ def _cubes(points: DataFrame, eps: float, time_scale: float) -> DataFrame:
             .withColumn("ct", F.floor(tsec / F.lit(eps * time_scale)).cast("long")))
 
 
-def neighbours(points: DataFrame, eps: float = DENSITY_EPS,
-               time_scale: float = TIME_SCALE_SECONDS) -> DataFrame:
-    """``a_id, b_id, d``: every ordered pair of distinct points with ``d <= eps``."""
-    p = _cubes(points.select("id", "lon", "lat", "t"), eps, time_scale)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dt).alias("dt"))
-                        for dx, dy, dt in _HALF_OFFSETS])
+def _offsets(offsets: list[tuple[int, int, int]]) -> F.Column:
+    return F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dt).alias("dt")) for dx, dy, dt in offsets]))
+
+
+def _copies(p: DataFrame, offsets: list[tuple[int, int, int]], eps: float, time_scale: float) -> DataFrame:
+    """``b_id, b_lon, b_lat, b_t, cx, cy, ct, same``: each point in every cube of ``offsets`` within eps of it."""
     tsec = F.unix_micros("t") / F.lit(1e6)
     span_t = eps * time_scale
 
@@ -76,22 +93,32 @@ def neighbours(points: DataFrame, eps: float = DENSITY_EPS,
     gx, gy = gap(F.col("lon"), "cx", "o.dx", eps), gap(F.col("lat"), "cy", "o.dy", eps)
     gt = gap(tsec, "ct", "o.dt", span_t) / F.lit(float(time_scale))
     # A copy can only meet a point of the target cube when the cube lies within eps of it; the slack
-    # keeps rounding from dropping a true neighbour (pairs are refined by the exact distance below).
+    # keeps rounding from dropping a true neighbour (pairs are refined by the exact distance later).
     reachable = F.sqrt(gx * gx + gy * gy) + gt <= F.lit(eps * (1 + 1e-9) + 1e-12)
-    shifted = (p.withColumn("o", F.explode(offsets))
-               .filter(reachable)
-               .select(F.col("id").alias("b_id"), F.col("lon").alias("b_lon"), F.col("lat").alias("b_lat"),
-                       F.col("t").alias("b_t"),
-                       (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
-                       (F.col("ct") + F.col("o.dt")).alias("ct"),
-                       ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dt") == 0)).alias("same")))
-    a = p.select(F.col("id").alias("a_id"), F.col("lon").alias("a_lon"), F.col("lat").alias("a_lat"),
-                 F.col("t").alias("a_t"), "cx", "cy", "ct")
-    d = st_distance(F.col("a_lon"), F.col("a_lat"), F.col("a_t"),
-                    F.col("b_lon"), F.col("b_lat"), F.col("b_t"), time_scale)
-    pairs = (a.join(shifted, ["cx", "cy", "ct"])
+    return (p.withColumn("o", _offsets(offsets))
+            .filter(reachable)
+            .select(F.col("id").alias("b_id"), F.col("lon").alias("b_lon"), F.col("lat").alias("b_lat"),
+                    F.col("t").alias("b_t"),
+                    (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
+                    (F.col("ct") + F.col("o.dt")).alias("ct"),
+                    ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dt") == 0)).alias("same")))
+
+
+def _pair_distance(time_scale: float) -> F.Column:
+    return st_distance(F.col("a_lon"), F.col("a_lat"), F.col("a_t"), F.col("b_lon"), F.col("b_lat"), F.col("b_t"), time_scale)
+
+
+def _as_a(p: DataFrame, *keep: str) -> DataFrame:
+    return p.select(*(F.col(c).alias(f"a_{c}") for c in ("id", "lon", "lat", "t")), *keep)
+
+
+def neighbours(points: DataFrame, eps: float = DENSITY_EPS,
+               time_scale: float = TIME_SCALE_SECONDS) -> DataFrame:
+    """``a_id, b_id, d``: every ordered pair of distinct points with ``d <= eps``."""
+    p = _cubes(points.select("id", "lon", "lat", "t"), eps, time_scale)
+    pairs = (_as_a(p, "cx", "cy", "ct").join(_copies(p, _HALF_OFFSETS, eps, time_scale), ["cx", "cy", "ct"])
              .filter(~F.col("same") | (F.col("a_id") < F.col("b_id")))
-             .select("a_id", "b_id", d.alias("d"))
+             .select("a_id", "b_id", _pair_distance(time_scale).alias("d"))
              .filter(F.col("d") <= F.lit(eps)))
     back = pairs.select(F.col("b_id").alias("a_id"), F.col("a_id").alias("b_id"), "d")
     return pairs.unionByName(back)
@@ -162,22 +189,96 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return leaves.unionByName(roots)
 
 
-def density_clusters(points: DataFrame, pairs: DataFrame, min_pts: int = DENSITY_MIN_PTS) -> DataFrame:
+def _with_cells(points: DataFrame, eps: float, time_scale: float) -> DataFrame:
+    """The points with their ``cell``, and the part of it that holds them at each finer division (``part1``, ...)."""
+    tsec = F.unix_micros("t") / F.lit(1e6)
+
+    def cell(parts: int) -> F.Column:
+        side, span = eps * _CELL_SIDE / parts, eps * _CELL_TIME * time_scale / parts
+        return F.struct(F.floor(F.col("lon") / F.lit(side)).alias("x"), F.floor(F.col("lat") / F.lit(side)).alias("y"),
+                        F.floor(tsec / F.lit(span)).alias("k"))
+
+    return points.select("id", "lon", "lat", "t", cell(1).alias("cell"),
+                         *(cell(n).alias(f"part{i}") for i, n in enumerate(_PARTS, 1)))
+
+
+def _bounds(cores: DataFrame, side: str, *keys: str) -> DataFrame:
+    """Bounds of the cores of each group in position and time, every column named after ``side``."""
+    seconds = F.unix_micros("t") / F.lit(1e6)
+    spans = [f(c).alias(f"{side}_{name}_{end}") for name, c in (("lon", F.col("lon")), ("lat", F.col("lat")), ("s", seconds))
+             for end, f in (("min", F.min), ("max", F.max))]
+    return (cores.groupBy(*(F.col(k).alias(f"{side}_{k}") for k in keys)).agg(F.min("id").alias(f"{side}_id"), *spans))
+
+
+def _nearest_and_farthest(time_scale: float) -> tuple[F.Column, F.Column]:
+    """Limits of the distance between a point within the bounds of ``a`` and one within those of ``b``."""
+    def apart(c: str) -> tuple[F.Column, F.Column]:
+        ahead, behind = F.col(f"b_{c}_min") - F.col(f"a_{c}_max"), F.col(f"a_{c}_min") - F.col(f"b_{c}_max")
+        return F.greatest(F.lit(0.0), ahead, behind), F.greatest(-ahead, -behind)
+
+    return tuple(F.sqrt(x * x + y * y) + s / F.lit(float(time_scale)) for x, y, s in zip(apart("lon"), apart("lat"), apart("s")))
+
+
+def _cell_links(cores: DataFrame, eps: float, time_scale: float) -> DataFrame:
+    """``u, v``: smallest core ids of each two cells that hold cores within eps of each other."""
+    nearest, farthest = _nearest_and_farthest(time_scale)
+    near, sure = nearest <= F.lit(eps * (1 + _SLACK)), farthest <= F.lit(eps * (1 - _SLACK))
+
+    def block(side: str, *steps: F.Column) -> list[F.Column]:
+        return [(F.floor(F.col(f"{side}_cell")[c] / F.lit(n)) + step).alias(f"block_{c}") for (c, n), step in zip(_BLOCK.items(), steps)]
+
+    a = _bounds(cores, "a", "cell").select("*", *block("a", *[F.lit(0)] * 3))
+    b = (_bounds(cores, "b", "cell").withColumn("o", _offsets(_HALF_OFFSETS))
+         .select("*", *block("b", F.col("o.dx"), F.col("o.dy"), F.col("o.dt"))))
+    same = (F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dt") == 0)
+    tested = (a.join(b, [f"block_{c}" for c in _BLOCK]).filter(~same | (F.col("a_id") < F.col("b_id"))).filter(near)
+              .select(F.col("a_id").alias("u"), F.col("b_id").alias("v"), "a_cell", "b_cell", sure.alias("sure")).checkpoint(eager=True))
+    links = tested.filter("sure").select("u", "v")
+    keys = ["cell"]
+    for part in (f"part{i}" for i in range(1, len(_PARTS) + 1)):
+        unsure = _unsettled(tested)
+        if unsure.isEmpty():
+            return links
+        finer = [*keys, part]
+        tested = (unsure.join(_bounds(cores, "a", *finer), [f"a_{k}" for k in keys]).join(_bounds(cores, "b", *finer), [f"b_{k}" for k in keys])
+                  .filter(near).select("u", "v", *(f"{side}_{k}" for side in "ab" for k in finer), sure.alias("sure")).checkpoint(eager=True))
+        links, keys = links.union(tested.filter("sure").select("u", "v").distinct()), finer
+    places = cores.select(*keys, "lon", "lat", "t").distinct()
+    a, b = (places.select(*(F.col(c).alias(f"{side}_{c}") for c in places.columns)) for side in "ab")
+    exact = (_unsettled(tested).join(a, [f"a_{k}" for k in keys]).join(b, [f"b_{k}" for k in keys])
+             .filter(_pair_distance(time_scale) <= F.lit(eps)).select("u", "v").distinct())
+    return links.union(exact)
+
+
+def _unsettled(tested: DataFrame) -> DataFrame:
+    """Pairs of cells, or of their parts, where no part has shown yet that the cells are linked."""
+    return tested.filter("NOT sure").drop("sure").join(tested.filter("sure").select("u", "v").distinct(), ["u", "v"], "left_anti")
+
+
+def density_clusters(points: DataFrame, eps: float = DENSITY_EPS, min_pts: int = DENSITY_MIN_PTS,
+                     time_scale: float = TIME_SCALE_SECONDS) -> DataFrame:
     """``id, cluster`` for points in a cluster (cores and joined non-cores)."""
-    counts = pairs.groupBy("a_id").agg(F.count(F.lit(1)).alias("k"))
-    core_ids = counts.filter(F.col("k") >= min_pts).select(F.col("a_id").alias("id")).checkpoint(eager=True)
-    core_edges = (pairs.filter(F.col("a_id") < F.col("b_id"))
-                  .join(core_ids.withColumnRenamed("id", "a_id"), "a_id")
-                  .join(core_ids.withColumnRenamed("id", "b_id"), "b_id")
-                  .select(F.col("a_id").alias("u"), F.col("b_id").alias("v")))
-    comp = connected_components(core_edges)
-    core_labels = (core_ids.join(comp.withColumnRenamed("node", "id"), "id", "left")
-                   .select("id", F.coalesce("label", "id").alias("cluster")))
-    border = (pairs.join(core_ids.withColumnRenamed("id", "a_id"), "a_id")
+    checkpoint_root(points.sparkSession)
+    p = _with_cells(points, eps, time_scale)
+    full = p.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).withColumn("full", F.col("n") > min_pts)
+    p = p.join(full.select("cell", "full"), "cell").checkpoint(eager=True)
+
+    cubes = _cubes(p.select("id", "lon", "lat", "t", "full"), eps, time_scale)
+    pairs = (_as_a(cubes, "cx", "cy", "ct").join(_copies(cubes.filter("NOT full"), _OFFSETS, eps, time_scale), ["cx", "cy", "ct"])
+             .filter((F.col("a_id") != F.col("b_id")) & (_pair_distance(time_scale) <= F.lit(eps)))
+             .select("a_id", "b_id").checkpoint(eager=True))
+    counts = pairs.groupBy(F.col("b_id").alias("id")).agg(F.count(F.lit(1)).alias("k"))
+    found = p.filter("NOT full").join(counts.filter(F.col("k") >= min_pts), "id", "left_semi")
+    cores = p.filter("full").unionByName(found.select(p.columns)).checkpoint(eager=True)
+
+    cells = cores.groupBy("cell").agg(F.min("id").alias("node"))
+    labels = connected_components(_cell_links(cores, eps, time_scale))
+    named = cells.join(labels, "node", "left").select("cell", F.coalesce("label", "node").alias("cluster"))
+    core_labels = cores.select("id", "cell").join(named, "cell").select("id", "cluster").checkpoint(eager=True)
+    # A point that is no core has fewer than min_pts neighbours.
+    border = (pairs.join(counts.filter(F.col("k") < min_pts).select(F.col("id").alias("b_id")), "b_id", "left_semi")
               .join(core_labels.withColumnRenamed("id", "a_id"), "a_id")
-              .join(core_ids.withColumnRenamed("id", "b_id"), "b_id", "left_anti")
-              .groupBy("b_id").agg(F.min("cluster").alias("cluster"))
-              .withColumnRenamed("b_id", "id"))
+              .groupBy(F.col("b_id").alias("id")).agg(F.min("cluster").alias("cluster")))
     return core_labels.unionByName(border)
 
 

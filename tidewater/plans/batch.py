@@ -516,8 +516,9 @@ def reachability(spark: SparkSession, root: str, eps: float = DENSITY_EPS,
 
 
 def _labels(spark: SparkSession, root: str, eps: float, min_pts: int, time_scale: float):
-    pts, pairs = _density_inputs(spark, root, eps, time_scale)
-    labels = density.density_clusters(pts, pairs, min_pts).checkpoint(eager=True)
+    checkpoint_root(spark)
+    pts = density.density_points(_reports(spark, root))
+    labels = density.density_clusters(pts, eps, min_pts, time_scale).checkpoint(eager=True)
     return pts, labels
 
 
