@@ -189,17 +189,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return leaves.unionByName(roots)
 
 
-def _with_cells(points: DataFrame, eps: float, time_scale: float) -> DataFrame:
-    """The points with their ``cell``, and the part of it that holds them at each finer division (``part1``, ...)."""
-    tsec = F.unix_micros("t") / F.lit(1e6)
-
-    def cell(parts: int) -> F.Column:
-        side, span = eps * _CELL_SIDE / parts, eps * _CELL_TIME * time_scale / parts
-        return F.struct(F.floor(F.col("lon") / F.lit(side)).alias("x"), F.floor(F.col("lat") / F.lit(side)).alias("y"),
-                        F.floor(tsec / F.lit(span)).alias("k"))
-
-    return points.select("id", "lon", "lat", "t", cell(1).alias("cell"),
-                         *(cell(n).alias(f"part{i}") for i, n in enumerate(_PARTS, 1)))
+def _cell(eps: float, time_scale: float, parts: int = 1) -> F.Column:
+    """The cell that holds a point, or the part of it when its sides are divided into ``parts``."""
+    side, span = eps * _CELL_SIDE / parts, eps * _CELL_TIME * time_scale / parts
+    return F.struct(F.floor(F.col("lon") / F.lit(side)).alias("x"), F.floor(F.col("lat") / F.lit(side)).alias("y"),
+                    F.floor(F.unix_micros("t") / F.lit(1e6) / F.lit(span)).alias("k"))
 
 
 def _bounds(cores: DataFrame, side: str, *keys: str) -> DataFrame:
@@ -235,11 +229,12 @@ def _cell_links(cores: DataFrame, eps: float, time_scale: float) -> DataFrame:
               .select(F.col("a_id").alias("u"), F.col("b_id").alias("v"), "a_cell", "b_cell", sure.alias("sure")).checkpoint(eager=True))
     links = tested.filter("sure").select("u", "v")
     keys = ["cell"]
-    for part in (f"part{i}" for i in range(1, len(_PARTS) + 1)):
+    for parts in _PARTS:
         unsure = _unsettled(tested)
         if unsure.isEmpty():
             return links
-        finer = [*keys, part]
+        finer = [*keys, f"part{parts}"]
+        cores = cores.withColumn(finer[-1], _cell(eps, time_scale, parts))
         tested = (unsure.join(_bounds(cores, "a", *finer), [f"a_{k}" for k in keys]).join(_bounds(cores, "b", *finer), [f"b_{k}" for k in keys])
                   .filter(near).select("u", "v", *(f"{side}_{k}" for side in "ab" for k in finer), sure.alias("sure")).checkpoint(eager=True))
         links, keys = links.union(tested.filter("sure").select("u", "v").distinct()), finer
@@ -259,16 +254,18 @@ def density_clusters(points: DataFrame, eps: float = DENSITY_EPS, min_pts: int =
                      time_scale: float = TIME_SCALE_SECONDS) -> DataFrame:
     """``id, cluster`` for points in a cluster (cores and joined non-cores)."""
     checkpoint_root(points.sparkSession)
-    p = _with_cells(points, eps, time_scale)
-    full = p.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).withColumn("full", F.col("n") > min_pts)
-    p = p.join(full.select("cell", "full"), "cell").checkpoint(eager=True)
-
-    cubes = _cubes(p.select("id", "lon", "lat", "t", "full"), eps, time_scale)
-    pairs = (_as_a(cubes, "cx", "cy", "ct").join(_copies(cubes.filter("NOT full"), _OFFSETS, eps, time_scale), ["cx", "cy", "ct"])
-             .filter((F.col("a_id") != F.col("b_id")) & (_pair_distance(time_scale) <= F.lit(eps)))
-             .select("a_id", "b_id").checkpoint(eager=True))
-    counts = pairs.groupBy(F.col("b_id").alias("id")).agg(F.count(F.lit(1)).alias("k"))
-    found = p.filter("NOT full").join(counts.filter(F.col("k") >= min_pts), "id", "left_semi")
+    p = points.select("id", "lon", "lat", "t", _cell(eps, time_scale).alias("cell"))
+    crowded = p.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > min_pts)
+    p = p.join(crowded, "cell", "left").select(p["*"], F.col("n").isNotNull().alias("full")).checkpoint(eager=True)
+
+    loose, full = p.filter("NOT full"), _cubes(p.filter("full").select("id", "lon", "lat", "t"), eps, time_scale)
+    in_crowds = (_as_a(_cubes(loose.select("id", "lon", "lat", "t"), eps, time_scale), "cx", "cy", "ct")
+                 .join(_copies(full, _OFFSETS, eps, time_scale), ["cx", "cy", "ct"])
+                 .filter(_pair_distance(time_scale) <= F.lit(eps)).select("a_id", "b_id"))
+    # Neighbours b of each point a of an emptier cell.
+    pairs = neighbours(loose, eps, time_scale).select("a_id", "b_id").union(in_crowds).checkpoint(eager=True)
+    counts = pairs.groupBy(F.col("a_id").alias("id")).agg(F.count(F.lit(1)).alias("k"))
+    found = loose.join(counts.filter(F.col("k") >= min_pts), "id", "left_semi")
     cores = p.filter("full").unionByName(found.select(p.columns)).checkpoint(eager=True)
 
     cells = cores.groupBy("cell").agg(F.min("id").alias("node"))
@@ -276,9 +273,9 @@ def density_clusters(points: DataFrame, eps: float = DENSITY_EPS, min_pts: int =
     named = cells.join(labels, "node", "left").select("cell", F.coalesce("label", "node").alias("cluster"))
     core_labels = cores.select("id", "cell").join(named, "cell").select("id", "cluster").checkpoint(eager=True)
     # A point that is no core has fewer than min_pts neighbours.
-    border = (pairs.join(counts.filter(F.col("k") < min_pts).select(F.col("id").alias("b_id")), "b_id", "left_semi")
-              .join(core_labels.withColumnRenamed("id", "a_id"), "a_id")
-              .groupBy(F.col("b_id").alias("id")).agg(F.min("cluster").alias("cluster")))
+    border = (pairs.join(counts.filter(F.col("k") < min_pts).select(F.col("id").alias("a_id")), "a_id", "left_semi")
+              .join(core_labels.withColumnRenamed("id", "b_id"), "b_id")
+              .groupBy(F.col("a_id").alias("id")).agg(F.min("cluster").alias("cluster")))
     return core_labels.unionByName(border)
 
 
