@@ -83,7 +83,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> D
     edges = found.filter("NOT settled")
     counts = (edges.select(*_KEY, "id").distinct().groupBy(*_KEY)
               .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")).filter(F.col("n") >= min_docs))
-    late = edges.join(counts, _KEY).filter("id <> keeper")
+    # Each partition leaves at most two hashes open, so the counts are few; a very frequent line's rows stay where they are.
+    late = edges.join(F.broadcast(counts), _KEY).filter("id <> keeper")
     return found.filter("settled").select("id", "line").union(late.select("id", "line"))
 
 
