@@ -7,6 +7,7 @@ import inspect
 import pytest
 
 from tidewater.plans import batch
+from tidewater.sources import bus
 
 JOBS = sorted(name for name, fn in inspect.getmembers(batch, inspect.isfunction)
               if not name.startswith("_") and fn.__module__ == batch.__name__
@@ -36,3 +37,10 @@ def test_box_bounds_reach_the_scan(spark, small_dir):
     assert pushed
     for bound in ("GreaterThanOrEqual(lon,", "LessThanOrEqual(lon,", "GreaterThanOrEqual(lat,", "LessThanOrEqual(lat,"):
         assert any(bound in line for line in pushed), bound
+
+
+def test_bus_records_are_parsed_once(spark):
+    records = spark.range(3).selectExpr("id AS msg_id", "'aisdata' AS topic", "string(id) AS value")
+    plan = bus.decode_ais(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_to_timestamp") <= 3
+    assert plan.count("from_json") <= 2

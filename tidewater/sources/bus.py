@@ -39,6 +39,15 @@ def _only_object(value: str, fields: T.StructType | str) -> Column:
     return F.when((F.size(found) == 1) & F.col(value).rlike(r"^\s*\{"), found[0])
 
 
+def _with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once for each row.
+
+    Spark copies the expression of an ordinary column to all places that use it, filters included, so a
+    record would be parsed dozens of times.  It doesn't do that with what ``explode`` returns.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def _unquote(c: Column) -> Column:
     # A bare NaN token reaches a string field as the text "NaN" with its quotes.
     return F.regexp_replace(c, r'^"(.*)"$', "$1")
@@ -75,25 +84,20 @@ def decode_report_json(df: DataFrame, value: str = "value",
     (NaN allowed) and ``mmsi`` a whole number that fits an INT.  Typed columns
     are null where ``ok`` is false.  All input columns are kept.
     """
-    staged = df.withColumn("_raw", _only_object(value, _RAW_SCHEMA))
-    t = parse_ais_time(F.col("_raw.t"), time_format)
-    mmsi_d = _number(F.col("_raw.mmsi"))
-    mmsi_ok = (
-        mmsi_d.isNotNull() & ~F.isnan(mmsi_d)
-        & (mmsi_d == F.floor(mmsi_d))
-        & (mmsi_d >= F.lit(float(_INT_MIN))) & (mmsi_d <= F.lit(float(_INT_MAX)))
-    )
-    measures = {c: _number(F.col(f"_raw.{c}")) for c in ("lon", "lat", "speed", "course")}
-    ok = t.isNotNull() & mmsi_ok
-    for c in measures.values():
-        ok = ok & c.isNotNull()
-    ok = F.coalesce(ok, F.lit(False))
-    out = staged.withColumn("ok", ok)
-    out = out.withColumn("t", F.when(F.col("ok"), t))
-    out = out.withColumn("mmsi", F.when(F.col("ok"), mmsi_d.cast("int")))
-    for name, c in measures.items():
-        out = out.withColumn(name, F.when(F.col("ok"), c))
-    return out.drop("_raw")
+    raw = _with_once(df, "_raw", _only_object(value, _RAW_SCHEMA))
+    numbers = ("mmsi", "lon", "lat", "speed", "course")
+    typed = F.struct(parse_ais_time(F.col("_raw.t"), time_format).alias("t"), *(_number(F.col(f"_raw.{c}")).alias(c) for c in numbers))
+    staged = _with_once(raw, "_typed", typed)
+    mmsi = F.col("_typed.mmsi")
+    ok = (~F.isnan(mmsi) & (mmsi == F.floor(mmsi))
+          & (mmsi >= F.lit(float(_INT_MIN))) & (mmsi <= F.lit(float(_INT_MAX))))
+    for c in REPORT_FIELDS:
+        ok = ok & F.col(f"_typed.{c}").isNotNull()
+    out = staged.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    for c in REPORT_FIELDS:
+        typed = F.col(f"_typed.{c}")
+        out = out.withColumn(c, F.when(F.col("ok"), typed.cast("int") if c == "mmsi" else typed))
+    return out.drop("_raw", "_typed")
 
 
 def report_records(df: DataFrame) -> DataFrame:
