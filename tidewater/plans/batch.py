@@ -445,11 +445,15 @@ def near_miss_job(spark: SparkSession, root: str) -> DataFrame:
     return legs.near_misses(at_sea)
 
 
-def polygon_visits_job(spark: SparkSession, root: str, areas: DataFrame) -> DataFrame:
+def polygon_visits_job(spark: SparkSession, root: str, areas: DataFrame | None = None) -> DataFrame:
     """``mmsi, area_id, enter_t, leave_t, entered, departed``: visits to ``areas``, polygons given as ``area_id, corners``.
 
-    The parts of tracks inside areas are written as a table first.
+    Without ``areas``, visits to the boxes of the named ports.  The parts of tracks inside areas are written as a table first.
     """
+    if areas is None:
+        corners = [("lon_min", "lat_min"), ("lon_max", "lat_min"), ("lon_max", "lat_max"), ("lon_min", "lat_max")]
+        areas = read_table(spark, root, "ports").select(
+            F.col("port_id").alias("area_id"), F.array(*(F.struct(F.col(x).alias("lon"), F.col(y).alias("lat")) for x, y in corners)).alias("corners"))
     tracks = legs.legs(visits.one_per_instant(_located(spark, root)))
     return visits.polygon_visits(_stored(visits.leg_pieces(tracks, areas), "leg_pieces"))
 
