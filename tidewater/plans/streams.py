@@ -11,6 +11,9 @@ written idempotently, so a stop and restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,12 +32,36 @@ from tidewater.streaming.sinks import SnapshotTable, batch_table_writer, latest_
 from tidewater.streaming.sources import message_stream, report_stream
 
 
+#: A stream's state has at least so many partitions, if shuffles have as many.
+LEAST_STATE_PARTITIONS = 32
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in about two partitions for each core.
+
+    Every micro-batch loads and commits each partition of the state, however small, and Spark doesn't merge
+    them as it does in batch queries.  A restarted query keeps the number in its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), max(LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_stream(writer: DataStreamWriter, checkpoint: str, name: str, log: ProgressLog | None = None,
-              processing_time: str | None = None) -> StreamingQuery:
-    """Start a query with its checkpoint; wait for it unless it runs continuously."""
+              processing_time: str | None = None, stateful: SparkSession | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint; wait for it unless it runs continuously.
+
+    ``stateful`` is the session of a query that keeps state between micro-batches.
+    """
     w = writer.option("checkpointLocation", checkpoint).queryName(name)
     w = w.trigger(processingTime=processing_time) if processing_time else w.trigger(availableNow=True)
-    q = log.start(w, name) if log else w.start()
+    with _state_partitions(stateful) if stateful else nullcontext():
+        q = log.start(w, name) if log else w.start()
     if not processing_time:
         q.awaitTermination()
         if log:
@@ -94,7 +121,7 @@ def avg_speed_job(spark: SparkSession, source: str, out: str, log: ProgressLog |
         F.col("mmsi").cast("bigint").alias("mmsi"), "window_start", "window_end",
         F.col("avg_speed").cast("float").alias("speed"))
     q2 = run_stream(_append_parquet(agg, f"{out}/sink"), f"{out}/_checkpoints/sink", "avg_speed", log,
-                   processing_time)
+                   processing_time, stateful=spark)
     return [q1, q2]
 
 
@@ -105,7 +132,7 @@ def area_count_job(spark: SparkSession, source: str, out: str, box: StBox = WATC
     c = jobs.count_in_box_stream(_accepted(spark, source), box).select(
         F.lit(box.text()).alias("area"), F.col("n").cast("int").alias("count"), "window_start", "window_end")
     q2 = run_stream(_append_parquet(c, f"{out}/sink"), f"{out}/_checkpoints/sink", "area_count", log,
-                   processing_time)
+                   processing_time, stateful=spark)
     return [q1, q2]
 
 
@@ -190,7 +217,7 @@ def heatmap_uniform_job(spark: SparkSession, source: str, out: str, log: Progres
     h = jobs.heatmap_uniform_stream(lines.select("msg_id", "t", "lon", "lat"))
     h = h.withColumn("day", F.date_format("window_start", "yyyy-MM-dd"))
     q = run_stream(_append_parquet(h, f"{out}/sink", ["day"]), f"{out}/_checkpoints/sink", "heatmap_uniform",
-                  log, processing_time)
+                  log, processing_time, stateful=spark)
     return [q]
 
 
@@ -201,7 +228,7 @@ def trajectory_job(spark: SparkSession, source: str, out: str, log: ProgressLog
     r = _accepted(spark, source, AIS_DASH_TIME_FORMAT)
     tr = jobs.trajectory_stream(r, tie="msg_id")
     q2 = run_stream(_append_parquet(tr, f"{out}/sink"), f"{out}/_checkpoints/sink", "trajectory", log,
-                   processing_time)
+                   processing_time, stateful=spark)
     return [q1, q2]
 
 
@@ -228,7 +255,8 @@ def report_window_job(spark: SparkSession, source: str, out: str, kind: str, box
         df = jobs.trajectory_stream(r)
     else:
         raise ValueError(kind)
-    return run_stream(_append_parquet(df, f"{out}/sink"), f"{out}/_checkpoints/sink", kind, log, processing_time)
+    return run_stream(_append_parquet(df, f"{out}/sink"), f"{out}/_checkpoints/sink", kind, log, processing_time,
+                      stateful=spark)
 
 
 def late_rows_job(spark: SparkSession, source: str, out: str, log: ProgressLog,
@@ -236,7 +264,7 @@ def late_rows_job(spark: SparkSession, source: str, out: str, log: ProgressLog,
     """Count, in ``log``, the reports that are too late for their 10-second window; nothing else is written."""
     use_utc(spark)
     return run_stream(jobs.reports_in_open_windows(report_stream(spark, source)).writeStream.format("noop"),
-                      f"{out}/_checkpoints/late_rows", "late_rows", log, processing_time)
+                      f"{out}/_checkpoints/late_rows", "late_rows", log, processing_time, stateful=spark)
 
 
 def fixed_cells_report_job(spark: SparkSession, source: str, grid: DataFrame, out: str,
@@ -253,7 +281,7 @@ def fixed_cells_report_job(spark: SparkSession, source: str, grid: DataFrame, ou
                     version=batch_id + 1)
 
     return run_stream(counts.writeStream.outputMode("update").foreachBatch(merge),
-                     f"{out}/_checkpoints/cells", "heatmap_fixed", log, processing_time)
+                     f"{out}/_checkpoints/cells", "heatmap_fixed", log, processing_time, stateful=spark)
 
 
 def port_events_report_job(spark: SparkSession, source: str, out: str, mode: str, box: StBox = PORT_BOX,
@@ -308,4 +336,4 @@ def upsert_latest_speed_job(spark: SparkSession, source: str, initial: DataFrame
         table.merge(lambda cur: speed.merge_latest(cur, latest), version=batch_id + 1)
 
     return run_stream(w.writeStream.outputMode("append").foreachBatch(merge), f"{out}/_checkpoints/latest",
-                     "upsert_latest", log, processing_time)
+                     "upsert_latest", log, processing_time, stateful=spark)
