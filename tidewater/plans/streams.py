@@ -202,7 +202,7 @@ def heatmap_fixed_job(spark: SparkSession, source: str, grid: DataFrame, out: st
                     version=batch_id + 1)
 
     w = counts.writeStream.outputMode("update").foreachBatch(merge)
-    q2 = run_stream(w, f"{out}/_checkpoints/cells", "heatmap_fixed", log, processing_time)
+    q2 = run_stream(w, f"{out}/_checkpoints/cells", "heatmap_fixed", log, processing_time, stateful=spark)
     return [q1, q2]
 
 
