@@ -20,7 +20,7 @@ def landing(spark):
     return path
 
 
-@pytest.mark.parametrize("job", ["avg_speed_job", "heatmap_fixed_job"])
+@pytest.mark.parametrize("job", ["avg_speed_job", "heatmap_fixed_job", "port_outside_sliding_job"])
 def test_state_has_few_partitions(spark, small_dir, landing, job):
     name, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
     most = max(streams.LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
