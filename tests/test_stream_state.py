@@ -1,4 +1,4 @@
-"""Streams keep their state in few partitions."""
+"""Streams keep their state in few partitions, and records are parsed once."""
 
 from __future__ import annotations
 
@@ -32,3 +32,9 @@ def test_state_has_few_partitions(spark, small_dir, landing, job):
         assert spark.conf.get(name) == str(most + 10)
     finally:
         spark.conf.set(name, before)
+
+
+def test_records_are_parsed_once(spark, small_dir):
+    decoded = bus.decode_ais(read_table(spark, small_dir, "ais_messages"))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -36,7 +36,9 @@ def _only_object(value: str, fields: T.StructType | str) -> Column:
     """
     kind = (fields if isinstance(fields, T.StructType) else T.StructType.fromDDL(fields)).simpleString()
     found = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), f"array<{kind}>", _JSON_OPTIONS)
-    return F.when((F.size(found) == 1) & F.col(value).rlike(r"^\s*\{"), found[0])
+    # An expression that is named twice is also computed twice, so the parsed text is named only here.
+    alone = F.get(F.filter(F.array(found), lambda objects: F.size(objects) == 1), F.lit(0))
+    return F.when(F.col(value).rlike(r"^\s*\{"), alone[0])
 
 
 def _with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
