@@ -11,6 +11,7 @@ import pytest
 
 from tidewater.llm import lexical_search
 from tidewater.llm.lexical_search import build_index, search
+from tidewater.llm.words import BLOCK_BYTES
 
 
 def terms(text):
@@ -68,6 +69,12 @@ def test_blocks_below_the_needed_score_are_left_out():
     assert [a.tolist() for a in lexical_search._best_of_block(lists, pairs, np.array([9]), 8, 3)] == [[0, 2], [9, 8]]
 
 
+def test_stored_index_has_few_blocks_in_a_file(spark, documents):
+    """Each made-up text is too long to share a block."""
+    index = lexical_search.stored_index(documents([(i, "port tide " * (BLOCK_BYTES // 10 + 1)) for i in range(5)], partitions=1))
+    assert sorted(r["count"] for r in index.groupBy("_metadata.file_path").count().collect()) == [1, 4]
+
+
 def test_empty_tables(spark, documents, items):
     assert result(spark, documents([]), items) == []
     assert result(spark, documents([(1, None)]), items) == []

@@ -30,8 +30,11 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(name, rows)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The same rows from a Parquet table in the shared work folder: computed once, and safe when executors are lost."""
+def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
+    """The same rows from a Parquet table in the shared work folder: computed once, and safe when executors are lost.
+
+    Readers take thousands of rows of a file at once, so rows of some MB need files with few of them (0: no limit).
+    """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

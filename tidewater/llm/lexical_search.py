@@ -38,6 +38,8 @@ from tidewater.sources.tables import read_table
 
 #: Terms of the queries that are looked up in one pass over the index.
 TERMS_AT_ONCE = 200_000
+#: Blocks in a file of the index; each takes several MB.
+BLOCKS_PER_FILE = 4
 _INDEX = "ids array<long>, doc_ids array<long>, lengths array<long>, terms array<long>, sizes array<int>, docs array<int>, counts array<int>"
 _LISTS = "ids array<long>, doc_ids array<long>, found array<int>, sizes array<int>, docs array<int>, impacts array<long>, joint array<long>"
 
@@ -74,6 +76,11 @@ def build_index(docs: DataFrame) -> DataFrame:
     return identified(docs).mapInArrow(_invert, _INDEX)
 
 
+def stored_index(docs: DataFrame) -> DataFrame:
+    """:func:`build_index`, written as a table that can be read in little memory."""
+    return stored(build_index(docs), "index", BLOCKS_PER_FILE)
+
+
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         words = split_words(batch["text"], ALPHANUMERIC, lower=True)
@@ -215,7 +222,7 @@ def _queries(index: DataFrame, terms: DataFrame, n_docs: int) -> Queries:
 def search(index: DataFrame, items: DataFrame, top: int = 50) -> DataFrame:
     """``item_id, rank, doc_id, score``: the ``top`` best documents of each query (``item_id, text``), equal scores by document id.
 
-    ``index`` is a stored :func:`build_index`.  Queries are taken in groups of about ``TERMS_AT_ONCE`` terms, which bounds what
+    ``index`` comes from :func:`stored_index`.  Queries are taken in groups of about ``TERMS_AT_ONCE`` terms, which bounds what
     a task holds of them.
     """
     n_docs, n_terms = index.select(F.explode("lengths").alias("n")).agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -227,7 +234,7 @@ def search(index: DataFrame, items: DataFrame, top: int = 50) -> DataFrame:
         queries = _queries(index, terms.filter(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group), n_docs)
         if not queries.items:
             continue
-        lists = stored(index.mapInArrow(_impacts(queries, n_docs, n_terms), _LISTS), "query-lists")
+        lists = stored(index.mapInArrow(_impacts(queries, n_docs, n_terms), _LISTS), "query-lists", BLOCKS_PER_FILE)
         found.append(lists.mapInArrow(_search(queries, top), "item_id long, id long, doc_id long, score long"))
     if not found:
         return items.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long")
@@ -238,4 +245,4 @@ def search(index: DataFrame, items: DataFrame, top: int = 50) -> DataFrame:
 
 def corpus_search(spark: SparkSession, root: str) -> DataFrame:
     """The 50 best of ``documents`` for each text of ``benchmark``."""
-    return search(stored(build_index(read_table(spark, root, "documents")), "index"), read_table(spark, root, "benchmark"))
+    return search(stored_index(read_table(spark, root, "documents")), read_table(spark, root, "benchmark"))
