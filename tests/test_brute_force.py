@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import density
 from tidewater.operators.heatmap import running_count
 from tidewater.operators.sequence import with_neighbours
+from tidewater.session import joins_on_partial_keys
 from tidewater.sources import bus
 from tidewater.sources.tables import read_table, valid_reports
 
@@ -99,6 +100,18 @@ def test_neighbours_match_all_pairs(spark, small_dir):
     assert len(want) > 100
     assert len(got) == len(set(got))
     assert set(got) == want
+    stored = [(r["a_id"], r["b_id"]) for r in density.stored_neighbours(pts, eps, scale).collect()]
+    assert len(stored) == len(want) and set(stored) == want
+
+
+def test_points_are_shuffled_before_they_are_copied_to_cubes(spark, small_dir):
+    pts = density.density_points(valid_reports(read_table(spark, small_dir, "ais_reports")))
+    with joins_on_partial_keys(spark):
+        met = density._in_same_cubes(pts, pts, density._HALF_OFFSETS, 0.02, 600.0)
+        plan = met._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(block") == plan.count("Exchange hashpartitioning") == 2
+    steps = [(x, y, t) for x in (0, 1) for y in (-1, 1) for t in (-1, 1)]
+    assert density._by_block(pts, steps, 0.02, 600.0).count() < 1.5 * pts.count()
 
 
 def test_sequence_neighbours_equal_plain_lag_lead(spark):
