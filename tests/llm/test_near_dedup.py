@@ -100,3 +100,13 @@ def test_parity_bits_keep_sets_at_the_threshold():
     for n in (70, 700, 7000):
         flips = [np.count_nonzero(np.bincount(r.integers(0, near_dedup.PARITY_BITS, 2 * n // 7)) & 1) for _ in range(200)]
         assert max(flips) <= near_dedup._most_flipped(np.array(n), np.array(n))
+
+
+def test_only_texts_with_candidate_links_are_shuffled(spark):
+    docs = spark.range(20_000).selectExpr("id", "concat('text ', id) AS text")
+    ids = spark.range(0, 20_000, 50)
+    found = near_dedup._probably_in(docs, ids)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    kept = {r.id for r in found.collect()}
+    assert kept >= set(range(0, 20_000, 50)) and len(kept) < 500
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(word") == 1
