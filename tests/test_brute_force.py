@@ -114,6 +114,17 @@ def test_points_are_shuffled_before_they_are_copied_to_cubes(spark, small_dir):
     assert density._by_block(pts, steps, 0.02, 600.0).count() < 1.5 * pts.count()
 
 
+def test_cells_are_shuffled_before_they_are_copied_to_blocks(spark):
+    """A row of cells that are each close to the next: few of them are sent to more than one region."""
+    cells = spark.range(3000).selectExpr("id AS b_id", "struct(id AS x, 0L AS y, 0L AS k) AS b_cell")
+    copied = density._by_region(cells, "b", density._HALF_OFFSETS)
+    plan = copied._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("RepartitionByExpression") < plan.rindex("Generate")
+    found = {(r.b_id, r.block_x, r.block_y, r.block_k) for r in copied.collect()}
+    assert found == {(i, i // 3 + x, y, k) for i in range(3000) for x, y, k in density._HALF_OFFSETS}
+    assert copied.count() == len(found)
+
+
 def test_sequence_neighbours_equal_plain_lag_lead(spark):
     rnd = random.Random(7)
     data = [(i, rnd.choice([1, 2, 3]), datetime.fromtimestamp(1_299_000_000 + rnd.randint(0, 5000), timezone.utc),
