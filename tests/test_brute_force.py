@@ -125,6 +125,12 @@ def test_cells_are_shuffled_before_they_are_copied_to_blocks(spark):
     assert copied.count() == len(found)
 
 
+def test_crowds_give_each_loose_point_few_neighbours(spark):
+    met = spark.range(1000).selectExpr("id % 2 AS block", "id % 10 AS a_id", "id AS b_id")
+    some = density._some_of_each(met, 4).groupBy("a_id").count().collect()
+    assert {(r.a_id, r["count"]) for r in some} == {(a, 4) for a in range(10)}
+
+
 def test_sequence_neighbours_equal_plain_lag_lead(spark):
     rnd = random.Random(7)
     data = [(i, rnd.choice([1, 2, 3]), datetime.fromtimestamp(1_299_000_000 + rnd.randint(0, 5000), timezone.utc),
